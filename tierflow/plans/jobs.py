@@ -328,3 +328,135 @@ def silver_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     LY.build_silver(spark, paths, register=False)
     return merge_into_silver(spark, batch, paths)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#: Strict day-first order date of a landed row, as a date.
+_ORDER_DATE_SQL = (
+    "CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND substr(order_date, 7, 4) <> '0000' "
+    "THEN CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) END"
+)
+
+PARTITION_INVENTORY_SQL = f"""
+WITH d AS (SELECT *, {_ORDER_DATE_SQL} AS od FROM order_lines)
+SELECT CAST(year(od) AS INT) AS year, CAST(month(od) AS INT) AS month, CAST(day(od) AS INT) AS day,
+  count(*) AS rows, count(DISTINCT source_file) AS source_files,
+  min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM d GROUP BY ALL
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT *, {_ORDER_DATE_SQL} AS od FROM order_lines),
+l AS (SELECT *, CAST(CAST(timezone('UTC', landed_at) AS DATE) - od AS INT) AS lag FROM d WHERE od IS NOT NULL)
+SELECT CAST(year(od) AS INT) AS year, CAST(month(od) AS INT) AS month, count(*) AS lines,
+  count(*) FILTER (WHERE lag > 30) AS late_lines, max(lag) AS max_lag_days,
+  count(DISTINCT source_file) FILTER (WHERE lag > 30) AS late_files
+FROM l GROUP BY ALL
+"""
+
+QUARANTINE_BAD_DATES_SQL = f"""
+SELECT row_id, order_id, order_date AS order_date_text, source_file,
+  CASE WHEN order_date IS NULL THEN 'null'
+       WHEN regexp_full_match(order_date, '\\s*') THEN 'blank'
+       WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'calendar'
+       ELSE 'format' END AS reason
+FROM order_lines WHERE ({_ORDER_DATE_SQL}) IS NULL
+"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+SELECT order_id, product_id, strftime({_ORDER_DATE_SQL}, '%Y-%m-%d') AS order_date, count(*) AS n_rows,
+  count(DISTINCT row_id) AS n_row_ids, max(row_id) AS max_row_id, count(DISTINCT sales) AS n_sales,
+  count(DISTINCT source_file) AS n_files
+FROM order_lines GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+INGEST_RUN_SUMMARY_SQL = """
+SELECT layer, status, count(*) AS runs, count(finished_at) AS finished,
+  avg(epoch(finished_at) - epoch(started_at)) AS avg_seconds,
+  max(epoch(finished_at) - epoch(started_at)) AS max_seconds,
+  count(DISTINCT file_name) AS files
+FROM ingest_runs GROUP BY layer, status
+"""
+
+STOPPED_RUNS_SQL = """
+SELECT r.run_id, r.layer, r.file_name, r.started_at, r.status,
+  EXISTS (SELECT 1 FROM ingest_runs s WHERE s.layer = r.layer AND s.file_name IS NOT DISTINCT FROM r.file_name
+          AND s.status = 'succeeded' AND s.started_at > r.started_at) AS superseded
+FROM ingest_runs r WHERE r.finished_at IS NULL
+"""
+
+BRONZE_RESTART_PLAN_SQL = """
+WITH files AS (SELECT DISTINCT file_name FROM landing_lines),
+b AS (SELECT * FROM ingest_runs WHERE layer = 'bronze'),
+last AS (SELECT file_name, status, error FROM b
+         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY started_at DESC, run_id DESC) = 1)
+SELECT f.file_name, (SELECT count(*) FROM b WHERE b.file_name = f.file_name) AS attempts,
+  last.status AS last_status, last.error AS last_error
+FROM files f LEFT JOIN last USING (file_name)
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.file_name = f.file_name AND b.status = 'succeeded')
+"""
+
+#: Rows landed before the cutoff, as a CTE named ``old_lines``.
+_OLD_LINES_SQL = "old_lines AS (SELECT * FROM order_lines WHERE landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')"
+_CUSTOMER_KEY_SQL = ["customer_id", "customer_first_name", "customer_last_name", "segment", "country"]
+
+
+def _change_sql() -> str:
+    from tierflow.plans.reports import gold_customer_sql, silver_sql
+
+    on = " AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in _CUSTOMER_KEY_SQL)
+    keys = ", ".join(f"CASE WHEN n.customer_id IS NOT NULL OR n.total_quantity_of_orders IS NOT NULL THEN n.{k} ELSE o.{k} END AS {k}" for k in _CUSTOMER_KEY_SQL)
+    counts = ["order_quantity_last_30_days", "order_quantity_last_6_months", "order_quantity_last_12_months", "total_quantity_of_orders"]
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in counts)
+    return f"""
+WITH {_OLD_LINES_SQL},
+{silver_sql("old_lines", "o_")}, {gold_customer_sql("o_")},
+{silver_sql("order_lines", "n_")}, {gold_customer_sql("n_")},
+j AS (SELECT {keys},
+  CASE WHEN o.total_quantity_of_orders IS NULL THEN 'added'
+       WHEN n.total_quantity_of_orders IS NULL THEN 'removed'
+       WHEN {differs} THEN 'changed' END AS change,
+  o.total_quantity_of_orders AS old_total, n.total_quantity_of_orders AS new_total,
+  o.order_quantity_last_30_days AS old_30d, n.order_quantity_last_30_days AS new_30d
+  FROM o_gold o FULL OUTER JOIN n_gold n ON {on})
+SELECT * FROM j WHERE change IS NOT NULL
+"""
+
+
+GOLD_CUSTOMER_CHANGES_SQL = _change_sql()
+
+
+def _late_partitions_sql() -> str:
+    from tierflow.plans.reports import silver_sql
+
+    return f"""
+WITH {_OLD_LINES_SQL},
+{silver_sql("old_lines", "o_")}, {silver_sql("order_lines", "n_")},
+o_g AS (SELECT DISTINCT order_id, CAST(order_date AS DATE) AS order_date, ship_date, ship_mode, city FROM o_silver),
+n_g AS (SELECT DISTINCT order_id, CAST(order_date AS DATE) AS order_date, ship_date, ship_mode, city FROM n_silver),
+a AS (SELECT * FROM n_g EXCEPT SELECT * FROM o_g),
+r AS (SELECT * FROM o_g EXCEPT SELECT * FROM n_g),
+u AS (SELECT order_date, 1 AS a, 0 AS r FROM a UNION ALL SELECT order_date, 0, 1 FROM r)
+SELECT order_date, CAST(sum(a) AS BIGINT) AS added, CAST(sum(r) AS BIGINT) AS removed FROM u GROUP BY order_date
+"""
+
+
+GOLD_SALES_LATE_PARTITIONS_SQL = _late_partitions_sql()
+
+
+def _merge_changes_sql() -> str:
+    from tierflow.plans.reports import silver_sql
+
+    on = " AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in ["order_id", "product_id", "order_date"])
+    return f"""
+WITH {_OLD_LINES_SQL},
+{silver_sql("old_lines", "o_")}, {silver_sql("order_lines", "n_")}
+SELECT n.order_id, n.product_id, n.order_date,
+  CASE WHEN o.row_id IS NULL THEN 'insert' ELSE 'update' END AS action,
+  o.row_id AS old_row_id, n.row_id AS new_row_id, o.sales AS old_sales, n.sales AS new_sales
+FROM n_silver n LEFT JOIN o_silver o ON {on}
+WHERE o.row_id IS NULL OR n.row_id > o.row_id
+"""
+
+
+SILVER_MERGE_CHANGES_SQL = _merge_changes_sql()

@@ -23,32 +23,56 @@ from tierflow.operators.gold import (
 from tierflow.operators.silver import silver_from_landed
 from tierflow.sources.tables import order_lines
 
-#: Silver in SQL: strict day-first dates as ISO text, then the highest row_id per
-#: (order_id, product_id, order_date), NULL equal to NULL; ties on row_id go to the
-#: row whose remaining fields sort first.
-SILVER_SQL = r"""
-parsed AS (
+def silver_sql(source: str = "order_lines", prefix: str = "") -> str:
+    """Silver in SQL as three CTEs (``parsed``, ``silver``, ``sd`` with dates),
+    names prefixed by ``prefix``: strict day-first dates as ISO text, then the
+    highest row_id per (order_id, product_id, order_date), NULL equal to NULL;
+    ties on row_id go to the row whose remaining fields sort first."""
+    return rf"""
+{prefix}parsed AS (
   SELECT * EXCLUDE (order_date, ship_date),
-    CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND substr(order_date, 7, 4) <> '0000'
+    CASE WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr(order_date, 7, 4) <> '0000'
          THEN strftime(try_strptime(order_date, '%d/%m/%Y'), '%Y-%m-%d') END AS order_date,
-    CASE WHEN regexp_full_match(ship_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND substr(ship_date, 7, 4) <> '0000'
+    CASE WHEN regexp_full_match(ship_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr(ship_date, 7, 4) <> '0000'
          THEN strftime(try_strptime(ship_date, '%d/%m/%Y'), '%Y-%m-%d') END AS ship_date
-  FROM order_lines
+  FROM {source}
 ),
-silver AS (
-  SELECT * FROM parsed
+{prefix}silver AS (
+  SELECT * FROM {prefix}parsed
   QUALIFY row_number() OVER (PARTITION BY order_id, product_id, order_date ORDER BY row_id DESC NULLS LAST,
     ship_date NULLS FIRST, ship_mode NULLS FIRST, customer_id NULLS FIRST, customer_name NULLS FIRST,
     segment NULLS FIRST, country NULLS FIRST, city NULLS FIRST, postal_code NULLS FIRST,
     product_name NULLS FIRST, sales NULLS FIRST) = 1
 ),
-sd AS (
+{prefix}sd AS (
   SELECT * EXCLUDE (order_date, ship_date), CAST(order_date AS DATE) AS order_date, CAST(ship_date AS DATE) AS ship_date
-  FROM silver
+  FROM {prefix}silver
 )
 """
 
 
+def gold_customer_sql(prefix: str = "") -> str:
+    """Gold customer in SQL over the ``{prefix}sd`` CTE, as CTE ``{prefix}gold``."""
+    return f"""
+{prefix}a AS (SELECT max(order_date) AS a FROM {prefix}sd),
+{prefix}gold AS (
+  SELECT customer_id,
+    split_part(customer_name, ' ', 1) AS customer_first_name,
+    split_part(customer_name, ' ', 2) AS customer_last_name,
+    segment, country,
+    CAST(count(DISTINCT CASE WHEN order_date BETWEEN a - 30 AND a THEN order_id END) AS BIGINT) AS order_quantity_last_30_days,
+    CAST(count(DISTINCT CASE WHEN order_date BETWEEN a - 180 AND a THEN order_id END) AS BIGINT) AS order_quantity_last_6_months,
+    CAST(count(DISTINCT CASE WHEN order_date BETWEEN a - 365 AND a THEN order_id END) AS BIGINT) AS order_quantity_last_12_months,
+    CAST(count(DISTINCT order_id) AS BIGINT) AS total_quantity_of_orders
+  FROM {prefix}sd, {prefix}a
+  GROUP BY ALL
+)
+"""
+
+
+SILVER_SQL = silver_sql()
+
+
 def _with_silver(body: str) -> str:
     return "WITH " + SILVER_SQL.strip() + "\n" + body.strip()
 
