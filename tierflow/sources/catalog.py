@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tierflow.sources.storage import read_parquet
+from tierflow.sources.storage import fast_listing, read_parquet
 
 
 class RegistrationError(RuntimeError):
@@ -41,22 +41,26 @@ def register_table(
     Calling it twice changes nothing."""
     full = f"{db}.{name}"
     try:
-        ensure_database(spark, db)
-        stored_cols = read_parquet(spark, path).columns
-        if spark.catalog.tableExists(full):
-            table_cols = spark.table(full).columns
-            location = _location(spark, full)
-            if table_cols != stored_cols or not _same_path(location, path):
-                spark.sql(f"DROP TABLE {_quote(full)}")
-        if not spark.catalog.tableExists(full):
-            spark.catalog.createTable(full, path=path, source="parquet", mergeSchema="true")
-        if partition_cols:
-            spark.sql(f"ALTER TABLE {_quote(full)} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {_quote(full)}")
+        with fast_listing(spark):
+            _register(spark, db, full, path, partition_cols)
     except Exception as err:
         raise RegistrationError(f"could not register {full} at {path}: {err}") from err
 
 
+def _register(spark: SparkSession, db: str, full: str, path: str, partition_cols: Sequence[str]) -> None:
+    ensure_database(spark, db)
+    if spark.catalog.tableExists(full):
+        stored_cols = read_parquet(spark, path).columns
+        table_cols = spark.table(full).columns
+        if table_cols != stored_cols or not _same_path(_location(spark, full), path):
+            spark.sql(f"DROP TABLE {_quote(full)}")
+    if not spark.catalog.tableExists(full):
+        spark.catalog.createTable(full, path=path, source="parquet", mergeSchema="true")
+    if partition_cols:
+        spark.sql(f"ALTER TABLE {_quote(full)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {_quote(full)}")
+
+
 def _location(spark: SparkSession, full: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(full)}").collect()
     return next((r.data_type for r in rows if r.col_name == "Location"), "")

@@ -24,7 +24,8 @@ class SchemaConflictError(ValueError):
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """Merged schema of the Parquet table at ``path``; ``None`` when nothing is stored."""
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
+        with fast_listing(spark):
+            return spark.read.option("mergeSchema", "true").parquet(path).schema
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -62,23 +63,37 @@ def _spread(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
 #: core; large tables are sized by the advisory partition size as usual.
 MIN_WRITE_PARTITION = "64KB"
 _MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
-def parallel_writes(spark: SparkSession) -> Iterator[None]:
-    """Let small writes use every core (see :data:`MIN_WRITE_PARTITION`)."""
-    current = spark.conf.get(_MIN_PARTITION_KEY, None)
-    if current not in (None, "1MB", "1m", "1048576"):
+def _scoped_default(spark: SparkSession, key: str, value: str, defaults: tuple) -> Iterator[None]:
+    """Set ``key`` to ``value`` for the block, unless the session chose its own value."""
+    current = spark.conf.get(key, None)
+    if current not in defaults:
         yield
         return
-    spark.conf.set(_MIN_PARTITION_KEY, MIN_WRITE_PARTITION)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         if current is None:
-            spark.conf.unset(_MIN_PARTITION_KEY)
+            spark.conf.unset(key)
         else:
-            spark.conf.set(_MIN_PARTITION_KEY, current)
+            spark.conf.set(key, current)
+
+
+def parallel_writes(spark: SparkSession):
+    """Let small writes use every core (see :data:`MIN_WRITE_PARTITION`)."""
+    return _scoped_default(spark, _MIN_PARTITION_KEY, MIN_WRITE_PARTITION, (None, "1MB", "1m", "1048576"))
+
+
+def fast_listing(spark: SparkSession):
+    """List a table's partition directories with one task per core rather than
+    one per directory (Spark's default caps at 10000 tasks, which for thousands
+    of small date directories costs far more in scheduling than in listing)."""
+    cores = str(max(1, spark.sparkContext.defaultParallelism))
+    return _scoped_default(spark, _LISTING_KEY, cores, (None, "10000"))
 
 
 def append_partitioned(
@@ -161,4 +176,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """A stored layer, partition columns recovered from directory names."""
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+    with fast_listing(spark):
+        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
