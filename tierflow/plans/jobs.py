@@ -223,6 +223,34 @@ def declared_layout(spark: SparkSession, folder: str) -> list[str]:
     return [r.column_name for r in rows]
 
 
+def declared_types(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Every declared column with its type, in position order (added columns last)."""
+    rows = (
+        source_columns(spark, folder)
+        .orderBy(F.col("position").asc_nulls_last(), "added_on", "column_name")
+        .select("column_name", "data_type")
+        .collect()
+    )
+    return [(r.column_name, r.data_type) for r in rows]
+
+
+def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the landing files' lines in bronze.
+
+    Each data line with its header's field count is loaded, fields matched to
+    the declared columns by header name (so reordered headers and added
+    columns load correctly) and typed by the declared layout; empty fields are
+    NULL.  Other non-blank lines go to a quarantine table with their file and
+    line number.  Bronze is appended, partitioned by the order date's parts."""
+    paths = _paths(spark, "bronze_ingest_csv")
+    lines = landing_lines(spark, folder)
+    records = LD.typed_records(lines, declared_types(spark, folder)).drop("_dir")
+    LY.load_bronze(spark, records, paths)
+    quarantined = LD.classify_lines(lines).where(F.col("kind") == "quarantined")
+    quarantined.select("file_name", "line_no", "text").write.mode("overwrite").parquet(f"{paths.root}/quarantine")
+    return read_parquet(spark, paths.bronze)
+
+
 def schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each landing file's header and Sales values against the declared layout."""
     return LD.header_drift(landing_lines(spark, folder), declared_layout(spark, folder))

@@ -161,13 +161,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, under a known schema."""
+    """Read back what :func:`write_csv` wrote, under a known schema: an empty
+    unquoted field is NULL and ``""`` is the empty string (no text is taken to
+    mean NULL)."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("nullValue", None)
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", False)
         .csv(path)
