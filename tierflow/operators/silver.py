@@ -44,23 +44,37 @@ def standardize_dates(df: DataFrame, cols: Sequence[str] = DATE_COLUMNS) -> Data
     return df.withColumns({c: day_first_to_iso(c) for c in cols if c in df.columns})
 
 
+def default_tie_break(df: DataFrame, keys: Sequence[str], order: str) -> list[Column]:
+    """How rows tied on ``row_id`` are ranked, so reruns keep the same row.
+
+    Landed rows that agree on ``row_id`` and ``source_file`` are copies, so the
+    later landing (then the greater file name) decides, reading two short
+    columns.  Bronze rows lack the file name: the later bronze load decides,
+    then the remaining export fields."""
+    if "source_file" in df.columns:
+        marks = [c for c in ("landed_at", "source_file") if c in df.columns]
+        return [F.col(c).desc_nulls_last() for c in marks]
+    out = [F.col("execution_datetime").desc_nulls_last()] if "execution_datetime" in df.columns else []
+    rest = [c for c in EXPORT_COLUMNS if c in df.columns and c not in (*keys, order)]
+    return out + [as_column(c).asc_nulls_first() for c in rest]
+
+
 def dedup_keep_latest(
     df: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     order: str = "row_id",
     cluster_by: str | None = "order_id",
-    tie_break: Sequence[str] | None = None,
+    tie_break: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Keep the row with the highest ``order`` per key; NULL key parts compare equal.
 
-    Rows tied on ``order`` are ranked by ``tie_break`` (ascending, NULL first),
-    by default the remaining export fields, so reruns keep the same row.
-    ``cluster_by`` (a key column) sets the shuffle so that later groupings on it
-    reuse the partitioning."""
+    Rows tied on ``order`` are ranked by ``tie_break`` (see
+    :func:`default_tie_break`).  ``cluster_by`` (a key column) sets the shuffle
+    so that later groupings on it reuse the partitioning."""
     if tie_break is None:
-        tie_break = [c for c in EXPORT_COLUMNS if c in df.columns and c not in (*keys, order)]
+        tie_break = default_tie_break(df, keys, order)
     ranked = df.repartition(cluster_by) if cluster_by else df
-    ordering = [F.col(order).desc_nulls_last(), *[as_column(c).asc_nulls_first() for c in tie_break]]
+    ordering = [F.col(order).desc_nulls_last(), *tie_break]
     window = Window.partitionBy(*keys).orderBy(*ordering)
     return ranked.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
@@ -89,8 +103,8 @@ def to_silver(
         df = df.withColumn("file_path", file_path)
     elif "file_path" not in df.columns and "source_file" in df.columns:
         df = df.withColumn("file_path", source_dir("source_file"))
-    df = df.drop(*[c for c in drop if c in df.columns])
     df = dedup_keep_latest(standardize_dates(df))
+    df = df.drop(*[c for c in drop if c in df.columns])
     df = df.withColumn("execution_datetime", run_timestamp(run_ts))
     df = add_date_partitions(df.drop("year", "month", "day"))
     data_cols = [c for c in df.columns if c not in ("file_path", "execution_datetime", "year", "month", "day")]

@@ -27,7 +27,8 @@ def silver_sql(source: str = "order_lines", prefix: str = "") -> str:
     """Silver in SQL as three CTEs (``parsed``, ``silver``, ``sd`` with dates),
     names prefixed by ``prefix``: strict day-first dates as ISO text, then the
     highest row_id per (order_id, product_id, order_date), NULL equal to NULL;
-    ties on row_id go to the row whose remaining fields sort first."""
+    ties on row_id go to the later landing (rows equal in row_id and
+    source_file are copies)."""
     return rf"""
 {prefix}parsed AS (
   SELECT * EXCLUDE (order_date, ship_date),
@@ -39,10 +40,8 @@ def silver_sql(source: str = "order_lines", prefix: str = "") -> str:
 ),
 {prefix}silver AS (
   SELECT * FROM {prefix}parsed
-  QUALIFY row_number() OVER (PARTITION BY order_id, product_id, order_date ORDER BY row_id DESC NULLS LAST,
-    ship_date NULLS FIRST, ship_mode NULLS FIRST, customer_id NULLS FIRST, customer_name NULLS FIRST,
-    segment NULLS FIRST, country NULLS FIRST, city NULLS FIRST, postal_code NULLS FIRST,
-    product_name NULLS FIRST, sales NULLS FIRST) = 1
+  QUALIFY row_number() OVER (PARTITION BY order_id, product_id, order_date
+    ORDER BY row_id DESC NULLS LAST, landed_at DESC NULLS LAST, source_file DESC NULLS LAST) = 1
 ),
 {prefix}sd AS (
   SELECT * EXCLUDE (order_date, ship_date), CAST(order_date AS DATE) AS order_date, CAST(ship_date AS DATE) AS ship_date
