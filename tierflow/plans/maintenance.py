@@ -109,7 +109,7 @@ def merge_silver_rows(spark: SparkSession, incoming: DataFrame, silver_path: str
             F.lit(None).cast("double").alias("old_sales"),
             F.col("sales").alias("new_sales"),
         )
-    current = read_parquet(spark, silver_path)
+    current = _partitions_of(read_parquet(spark, silver_path), incoming)
     n = incoming.alias("n")
     o = current.alias("o")
     paired = n.join(o, null_safe_on(o, n, DEDUP_KEYS), "left")
@@ -124,8 +124,7 @@ def merge_silver_rows(spark: SparkSession, incoming: DataFrame, silver_path: str
     ).checkpoint()
     keys = changed.select(*DEDUP_KEYS)
     winners = incoming.join(keys, null_safe_on(incoming, keys, DEDUP_KEYS), "left_semi")
-    touched = winners.select(*PARTITION_COLUMNS).distinct()
-    in_touched = current.join(touched, null_safe_on(current, touched, PARTITION_COLUMNS), "left_semi")
+    in_touched = _partitions_of(read_parquet(spark, silver_path), winners)
     kept = in_touched.join(keys, null_safe_on(in_touched, keys, DEDUP_KEYS), "left_anti")
     columns = current.columns
     rebuilt = kept.select(*columns).unionByName(winners.select(*columns)).checkpoint()
@@ -133,6 +132,20 @@ def merge_silver_rows(spark: SparkSession, incoming: DataFrame, silver_path: str
     return changed
 
 
+def _partitions_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stored`` restricted to the date partitions that ``rows`` fall in.
+
+    A key's order date fixes its partition, so only those partitions can hold
+    the keys.  The list of dates is bounded by the calendar; it becomes a filter
+    on the partition columns, which Spark applies to the directory listing."""
+    dates = [r.d for r in rows.select(F.make_date(*PARTITION_COLUMNS).alias("d")).distinct().collect()]
+    known = [d for d in dates if d is not None]
+    cond = F.make_date(*PARTITION_COLUMNS).isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        cond = cond | F.col(PARTITION_COLUMNS[0]).isNull()
+    return stored.where(cond)
+
+
 def merge_into_silver(
     spark: SparkSession, batch: DataFrame, paths: LY.LayerPaths, run_ts: dt.datetime | None = None
 ) -> DataFrame:
