@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.dates import utc_date
@@ -155,3 +155,43 @@ def merge_into_silver(
     LY.load_bronze(spark, batch, paths, run_ts=ts, register=False)
     landed_now = LY.read_bronze(spark, paths).where(F.col("execution_datetime") == F.lit(ts).cast("timestamp"))
     return merge_silver_rows(spark, to_silver(landed_now, run_ts=ts), paths.silver)
+
+
+def load_pending_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    runs: DataFrame,
+    layout: list[tuple[str, str]],
+    paths: LY.LayerPaths,
+    run_log: str,
+) -> DataFrame:
+    """After a stop, load into bronze exactly the landing files that have no
+    successful bronze run, once each, and append one ``succeeded`` run per file
+    to the run log at ``run_log``.
+
+    All pending files are appended in one write job: Spark commits its files
+    only when the job succeeds, so the output of a stopped attempt never becomes
+    visible, and a failure records no run (the next plan lists the files again).
+    Returns the runs recorded."""
+    from tierflow.operators.runs import restart_plan
+    from tierflow.sources.landing import typed_records
+
+    pending = restart_plan(lines, runs).select("file_name").checkpoint()
+    todo = lines.join(pending, "file_name", "left_semi")
+    started = dt.datetime.now(dt.timezone.utc)
+    LY.load_bronze(spark, typed_records(todo, layout).drop("_dir"), paths, register=False)
+    finished = dt.datetime.now(dt.timezone.utc)
+    first_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+    attempts = runs.where(F.col("layer") == "bronze").groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    recorded = pending.join(attempts, "file_name", "left").select(
+        (F.lit(first_id) + F.row_number().over(Window.orderBy("file_name"))).cast("long").alias("run_id"),
+        F.lit("bronze").alias("layer"),
+        "file_name",
+        F.lit(started).cast("timestamp").alias("started_at"),
+        F.lit(finished).cast("timestamp").alias("finished_at"),
+        F.lit("succeeded").alias("status"),
+        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("int").alias("attempt"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    recorded.write.mode("append").parquet(run_log)
+    return recorded
