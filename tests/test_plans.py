@@ -21,17 +21,24 @@ def _exchanges(plan: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|SinglePartition|rangepartitioning)", plan))
 
 
-def test_customer_windows_use_no_expand_and_two_exchanges(spark):
+def test_dedup_limits_each_key_before_the_shuffle(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan(silver_from_landed(order_lines(spark, folder)))
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    assert len(lines) == 3 and "Exchange" in lines[1] and "WindowGroupLimit" in lines[2]
+
+
+def test_customer_windows_use_no_expand(spark):
     folder = data_dir("sf0.001")
     plan = _plan(customer_order_counts(silver_from_landed(order_lines(spark, folder)), "2020-01-01"))
     assert "Expand" not in plan
-    assert _exchanges(plan) == 2
+    assert _exchanges(plan) == 3
 
 
-def test_distinct_shipments_reuse_the_dedup_shuffle(spark):
+def test_distinct_shipments_need_one_more_exchange(spark):
     folder = data_dir("sf0.001")
     plan = _plan(sales_shipments(silver_from_landed(order_lines(spark, folder))))
-    assert _exchanges(plan) == 1
+    assert _exchanges(plan) == 2
 
 
 def test_report_scans_read_only_needed_columns(spark):

@@ -25,8 +25,7 @@ CUSTOMER_TOTAL = "total_quantity_of_orders"
 def sales_shipments(silver: DataFrame) -> DataFrame:
     """Distinct (order, order date, ship date, ship mode, city) of silver.
 
-    ``order_date`` becomes a date; the rest stay as silver holds them.  When
-    silver is clustered on ``order_id`` this aggregate needs no shuffle."""
+    ``order_date`` becomes a date; the rest stay as silver holds them."""
     return silver.select(
         "order_id", parse_iso("order_date").alias("order_date"), "ship_date", "ship_mode", "city"
     ).distinct()

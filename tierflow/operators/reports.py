@@ -99,10 +99,7 @@ def orders_per_product(silver: DataFrame) -> DataFrame:
 
 
 def order_totals(silver: DataFrame) -> DataFrame:
-    """Per (order, order date): lines, products, sales, customers and ship dates.
-
-    Silver is clustered on ``order_id``, so this grouping needs no shuffle of
-    its own beyond the distinct-count bookkeeping."""
+    """Per (order, order date): lines, products, sales, customers and ship dates."""
     return (
         _dated(silver)
         .where(F.col("order_id").isNotNull())

@@ -1,11 +1,9 @@
 """Silver: normalised names and dates, one row per (order, product, order date).
 
-Deduplication keeps the whole row with the highest ``row_id``.  Rows are
-hash-partitioned on ``order_id`` first: that one shuffle satisfies the
-deduplication window *and* every later grouping whose keys include
-``order_id`` (distinct shipments, per-order totals, per-customer distinct
-orders), so those need no second exchange.  An order has at most a few dozen
-lines, so ``order_id`` is never a hot key.
+Deduplication keeps the whole row with the highest ``row_id``.  The window's
+shuffle is planned by Spark on the three key columns with a partial group
+limit before it, so repeated copies of one key (a re-delivered file, say) are
+reduced to one row per map task before anything moves.
 """
 
 from __future__ import annotations
@@ -63,14 +61,18 @@ def dedup_keep_latest(
     df: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     order: str = "row_id",
-    cluster_by: str | None = "order_id",
+    cluster_by: str | None = None,
     tie_break: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Keep the row with the highest ``order`` per key; NULL key parts compare equal.
 
     Rows tied on ``order`` are ranked by ``tie_break`` (see
-    :func:`default_tie_break`).  ``cluster_by`` (a key column) sets the shuffle
-    so that later groupings on it reuse the partitioning."""
+    :func:`default_tie_break`).  By default Spark plans the shuffle on all key
+    columns and keeps only each key's best row per map task before it
+    (a partial window group limit), so even a key whose copies hold a large
+    share of all rows reaches its reducer as one row per task.  ``cluster_by``
+    instead forces a shuffle on one key column, which later groupings on that
+    column can reuse, at the cost of that map-side reduction."""
     if tie_break is None:
         tie_break = default_tie_break(df, keys, order)
     ranked = df.repartition(cluster_by) if cluster_by else df
