@@ -123,3 +123,22 @@ def test_schema_drift(spark, scale):
                 whole = all(re.fullmatch(r"[+-]?[0-9]+", v) for v in vals)
         expected.append((name, in_dec == in_head, tuple(extra), tuple(missing), whole))
     assert_same_rows(J.schema_drift_check(spark, folder).collect(), expected, "drift")
+
+
+def test_csv_lines_ingest_matches_fields_by_name(spark):
+    folder = data_dir("sf0.001")
+    names = ["Row ID", "Order ID", "Order Date", "Ship Date", "Segment", "Country", "Sales"]
+    expected = []
+    for name, (header, data) in _parsed(folder).items():
+        for _, _, kind, fields in data:
+            if kind != "loaded":
+                continue
+            row = dict(zip(reversed(header), reversed(fields)))
+            values = [row.get(n) or None for n in names]
+            rid = int(values[0]) if values[0] and re.fullmatch(r"[+-]?[0-9]+", values[0]) else None
+            sales = float(values[6]) if values[6] and re.fullmatch(r"[+-]?[0-9.eE+-]+", values[6]) else None
+            expected.append((rid, *values[1:6], sales))
+    got = J.bronze_ingest_csv(spark, folder).select(
+        "row_id", "order_id", "order_date", "ship_date", "segment", "country", "sales"
+    )
+    assert_same_rows(got.collect(), expected, "csv ingest")

@@ -70,10 +70,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def loaded_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Loaded lines as rows with one string column per requested header name
-    (NULL when the file's header lacks it, or the field is empty)."""
+    (NULL when the file's header lacks it, or the field is empty; a name the
+    header repeats takes its first field)."""
     loaded = classify_lines(lines).where(F.col("kind") == "loaded")
-    by_name = F.map_from_arrays("header", "fields")
-    cols = [F.nullif(by_name[F.lit(n)], F.lit("")).alias(n) for n in names]
+
+    def field(name: str) -> Column:
+        pos = F.array_position("header", F.lit(name))
+        return F.when(pos > 0, F.element_at("fields", pos.cast("int")))
+
+    cols = [F.nullif(field(n), F.lit("")).alias(n) for n in names]
     return loaded.select("file_name", "line_no", *cols)
 
 
