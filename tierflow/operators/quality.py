@@ -53,10 +53,11 @@ def _schema_rows(spark: SparkSession, rows: Sequence[tuple[str, str, int]]) -> D
 
 def check_row_counts(source: DataFrame, target: DataFrame, subject: str = "bronze") -> DataFrame:
     """``row_count``: absolute difference between the two row counts."""
-    s = source.agg(F.count(F.lit(1)).alias("s"))
-    t = target.agg(F.count(F.lit(1)).alias("t"))
-    diff = s.crossJoin(t).select(
-        F.lit("row_count").alias("check"), F.lit(subject).alias("subject"), F.abs(F.col("s") - F.col("t")).alias("violations")
+    target_rows = target.agg(F.count(F.lit(1))).scalar()
+    diff = source.agg(F.count(F.lit(1)).alias("s")).select(
+        F.lit("row_count").alias("check"),
+        F.lit(subject).alias("subject"),
+        F.abs(F.col("s") - target_rows).alias("violations"),
     )
     return _report(diff)
 

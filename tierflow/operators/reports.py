@@ -391,11 +391,11 @@ def month_end_snapshots(silver: DataFrame, windows: tuple[int, ...] = (30, 180,
         .groupBy("customer_id", "anchor_date")
         .agg(F.count(F.lit(1)).alias("new_orders"))
     )
-    span = d.agg(F.last_day(F.max("d")).alias("last_m"))
-    starts = d.groupBy("customer_id").agg(F.last_day(F.min("d")).alias("first_m")).crossJoin(F.broadcast(span))
+    last_m = d.agg(F.last_day(F.max("d"))).scalar()
+    starts = d.groupBy("customer_id").agg(F.last_day(F.min("d")).alias("first_m"))
     grid = starts.select(
         "customer_id",
-        F.explode(F.sequence("first_m", "last_m", F.expr("INTERVAL 1 MONTH"))).alias("anchor_date"),
+        F.explode(F.sequence("first_m", last_m, F.expr("INTERVAL 1 MONTH"))).alias("anchor_date"),
     ).select("customer_id", F.last_day("anchor_date").alias("anchor_date"))
     full = grid.join(first, ["customer_id", "anchor_date"], "left").join(
         window_counts, ["customer_id", "anchor_date"], "left"
