@@ -15,6 +15,7 @@ from tierflow.operators.changes import null_safe_on
 from tierflow.operators.gold import sales_shipments
 from tierflow.operators.silver import DEDUP_KEYS, to_silver
 from tierflow.plans import layers as LY
+from tierflow.session import shared_dir
 from tierflow.sources.catalog import register_table
 from tierflow.sources.storage import overwrite_partitions, parallel_writes, read_parquet
 
@@ -98,6 +99,7 @@ def merge_silver_rows(spark: SparkSession, incoming: DataFrame, silver_path: str
     same rows again changes nothing, which makes a replayed batch harmless."""
     from tierflow.sources.storage import stored_schema
 
+    shared_dir(spark)
     incoming = incoming.checkpoint()
     if stored_schema(spark, silver_path) is None:
         overwrite_partitions(spark, incoming, silver_path, PARTITION_COLUMNS)
@@ -176,6 +178,7 @@ def load_pending_files(
     from tierflow.operators.runs import restart_plan
     from tierflow.sources.landing import typed_records
 
+    shared_dir(spark)
     pending = restart_plan(lines, runs).select("file_name").checkpoint()
     todo = lines.join(pending, "file_name", "left_semi")
     started = dt.datetime.now(dt.timezone.utc)
