@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import quality, toxicity
+from tierflow.llm import bpe, exact_dedup, quality, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -34,3 +36,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document as byte-level BPE ids and decode them again, as checksums.
+
+    ``tokenizers`` is the folder of the vocabulary files (default: ``TOKENIZER_DIR``).
+    """
+    columns = bpe.BpeColumns(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = read(spark, folder, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark the documents whose whole text occurs again under a larger id."""
+    marked = exact_dedup.mark_exact_copies(read(spark, folder, "documents").select("doc_id", "text"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by exact inner product."""
+    rows = read(spark, folder, "embeddings").where(topk.usable(F.col("embedding")))
+    vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"))
+    return topk.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
