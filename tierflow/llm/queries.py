@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import bpe, exact_dedup, quality, topk, toxicity
+from tierflow.llm import bpe, exact_dedup, line_dedup, packing, quality, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -64,3 +64,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = read(spark, folder, "embeddings").where(topk.usable(F.col("embedding")))
     vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"))
     return topk.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack every document into sequences of at most 2048 tokens; one row for each piece."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(read(spark, folder, "documents"), path)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines taken out that stand, up to one word, in an earlier place."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents).select("doc_id", "lines_dropped", "text")
