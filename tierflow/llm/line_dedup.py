@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.scratch import Scratch
 from tierflow.llm.words import BASE, INVERSE, SEPARATOR, Words, mix, slices, words_of
-from tierflow.session import run_dir
 
 MIN_WORDS = 5
 MIN_WORDS_ALIKE = 12
@@ -149,23 +149,17 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_words_a
     than ``min_words`` words are never repeated lines; from ``min_words_alike`` words on,
     one word may differ. Documents without an id or text have no lines.
     """
-    spark = documents.sparkSession
-    folder = run_dir(spark, "lines")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
+    scratch = Scratch(documents.sparkSession, "lines")
     lines = line_table(documents, min_words, min_words_alike)
     first = F.min(F.struct("doc_id", "place")).alias("first")
-    distinct = stored(lines.groupBy("line").agg(first, F.first("halves").alias("halves")), "distinct")
+    distinct = scratch.store(lines.groupBy("line").agg(first, F.first("halves").alias("halves")))
 
     halves = distinct.select("line", "first", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     candidates = halves.join(shared, "half", "left_semi").groupBy("line").agg(F.first("first").alias("first"))
-    near = stored(_texts_of(documents, candidates.select("line", "first.*")), "near")
+    near = scratch.store(_texts_of(documents, candidates.select("line", "first.*")))
 
-    keys = stored(_variant_keys(near), "keys")
+    keys = scratch.store(_variant_keys(near))
     earliest = lambda kinds: F.min(F.when(F.col("kind").isin(kinds), F.struct("first", "line")))
     groups = (
         keys.groupBy("key")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import bpe, exact_dedup, line_dedup, packing, quality, topk, toxicity
+from tierflow.llm import bpe, exact_dedup, jaccard_join, line_dedup, packing, quality, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -79,3 +79,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document with the lines taken out that stand, up to one word, in an earlier place."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents).select("doc_id", "lines_dropped", "text")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles have a Jaccard similarity of at least 0.9."""
+    return jaccard_join.near_duplicates(read(spark, folder, "documents"), n=3, percent=90)
