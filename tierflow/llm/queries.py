@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import bpe, exact_dedup, jaccard_join, line_dedup, packing, quality, topk, toxicity
+from tierflow.llm import bpe, exact_dedup, jaccard_join, language_model, line_dedup, packing, quality, topk, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +84,11 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of three-word shingles have a Jaccard similarity of at least 0.9."""
     return jaccard_join.near_duplicates(read(spark, folder, "documents"), n=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model that never learns the held-out fold."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", (~in_fold(7, 2)).alias("learn"))
+    return language_model.score_texts(documents).select(
+        "doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
