@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import bpe, exact_dedup, jaccard_join, language_model, line_dedup, packing, quality, topk, toxicity
+from tierflow.llm import bpe, exact_dedup, jaccard_join, language_model, line_dedup, packing, quality, topk, toxicity, url_filter
+
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,3 +100,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(documents).select(
         "doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL: by the longest fitting rule, else by its path template."""
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
