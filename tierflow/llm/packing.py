@@ -23,7 +23,7 @@ from tierflow.llm.words import slices
 LENGTH = 2048
 STRETCH = 192 * LENGTH
 SENTENCE_CUT, INNER_CUT, WINDOW = 2, 12, 8
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 19
-SLICE_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 NOT_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
