@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.components import connected_components
 from tierflow.llm.hashed import row_numbers
+from tierflow.llm.prefilter import rows_of
 from tierflow.llm.scratch import Scratch
 from tierflow.llm.shingles import shingle_sets
 from tierflow.llm.words import mix, slices
@@ -49,7 +50,11 @@ def shingle_frequencies(documents: DataFrame, n: int) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame, n: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """``doc_id, size, content, prefix`` of each text: its number of shingles, a checksum of the set and its prefix."""
+    """``doc_id, size, content, group, prefix`` of each text.
+
+    These are its number of shingles, checksums of the whole set and of size and prefix,
+    and the prefix itself.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,16 +67,19 @@ def describe_sets(documents: DataFrame, n: int, percent: int, frequencies: np.nd
                 order = order[np.argsort(row[order], kind="stable")]
                 lengths = np.where(sizes > 0, sizes + 1 + (-percent * sizes) // 100, 0)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
-                at = np.repeat(offsets[:-1] - ends[:-1], lengths) + np.arange(ends[-1])
+                prefix = hashes[order][np.repeat(offsets[:-1] - ends[:-1], lengths) + np.arange(ends[-1])]
+                opened = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(prefix), dtype=np.uint64)])
+                group = mix(opened[ends[1:]] - opened[ends[:-1]] + sizes.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"),
                     pa.array(sizes, pa.int32()),
                     pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[order][at].view(np.int64))),
-                ], ["doc_id", "size", "content", "prefix"])
+                    pa.array(group.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefix.view(np.int64))),
+                ], ["doc_id", "size", "content", "group", "prefix"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(describe, "doc_id long, size int, content long, prefix array<long>")
+    return rows.mapInArrow(describe, "doc_id long, size int, content long, group long, prefix array<long>")
 
 
 def _can_match(percent: int, size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
@@ -80,16 +88,16 @@ def _can_match(percent: int, size: Column, place: Column, other_size: Column, ot
     return left * (100 + percent) >= (size + other_size) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of documents whose full sets are similar enough."""
+def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs ``(a, b)`` of documents whose full sets are similar enough; only their texts are read again."""
+    pairs = scratch.store(pairs)
+    ids = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = scratch.store(_full_sets(rows_of(documents, ids, "doc_id"), n))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .where(common * (100 + percent) >= (F.size("left") + F.size("right")) * percent)
-        .select("a", "b")
-    )
+    similar = common * (100 + percent) >= (F.size("left") + F.size("right")) * percent
+    return scratch.store(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -104,20 +112,22 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     described = scratch.store(describe_sets(documents, n, percent, shingle_frequencies(documents, n)))
     used = described.where("size > 0 and doc_id is not null")
-    sets = scratch.store(
-        used.groupBy("size", "content").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-        .withColumn("group", F.xxhash64("size", "prefix"))
-    )
+    sets = scratch.store(used.groupBy("size", "content", "group").agg(F.min("doc_id").alias("doc_id")))
     members = sets.select("group", "doc_id")
-
-    groups = sets.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.min("doc_id").alias("lead"), F.count("*").alias("n"))
-    places = groups.select("group", "size", "lead", "n", F.posexplode("prefix").alias("place", "shingle"))
-    met = places.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.min("size").alias("least")).where("x <> y")
-    met = places.join(met.select("shingle", "least"), "shingle")
-    met = scratch.store(met.where(_can_match(percent, F.col("size"), F.col("place"), F.greatest("least", F.ceil(F.col("size") * percent / 100)), F.lit(0))).drop("least"))
+    groups = members.groupBy("group").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n"))
+
+    prefixes = used.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    places = prefixes.select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
+    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("size").alias("least")).where("groups > 1")
+    smallest = F.greatest("least", F.ceil(F.col("size") * percent / 100))
+    met = scratch.store(
+        places.join(shared.select("shingle", "least"), "shingle")
+        .where(_can_match(percent, F.col("size"), F.col("place"), smallest, F.lit(0)))
+        .drop("least")
+    )
 
     known = F.struct((F.col("shared") / F.col("size")).alias("share"), (-F.col("lead")).alias("order"), "group", "size", "place", "lead")
-    rated = met.join(met.groupBy("group").agg(F.count("*").alias("shared")), "group")
+    rated = met.join(met.groupBy("group").agg(F.count("*").alias("shared")).join(groups, "group"), "group")
     hubs = rated.groupBy("shingle").agg(F.max(known).alias("hub"))
     tied = (
         met.join(hubs, "shingle")
@@ -128,16 +138,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     first_pairs = tied.join(members, "group").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
 
-    wanted = met.select("group").union(groups.where("n > 1").select("group")).distinct().join(members, "group").select("doc_id").distinct()
-    full = scratch.store(_full_sets(documents.join(wanted, "doc_id", "left_semi"), n))
-    links = scratch.store(_verified(first_pairs, full, percent))
+    links = _verified(first_pairs, documents, n, percent, scratch)
     components = connected_components(links, scratch)
 
     placed = scratch.store(
-        members.join(wanted, "doc_id", "left_semi").join(components, F.col("doc_id") == F.col("node"), "left")
+        members.join(met.select("group").union(groups.where("n > 1").select("group")).distinct(), "group")
+        .join(components, F.col("doc_id") == F.col("node"), "left")
         .select("group", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    more = scratch.store(_verified(_unsettled_pairs(met, placed, percent), full, percent))
+    more = _verified(_unsettled_pairs(met, placed, percent), documents, n, percent, scratch)
     if not more.isEmpty():
         components = connected_components(links.union(more), scratch)
 

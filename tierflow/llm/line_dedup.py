@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.prefilter import rows_of
 from tierflow.llm.scratch import Scratch
 from tierflow.llm.words import BASE, INVERSE, SEPARATOR, Words, mix, slices, words_of
 
@@ -101,7 +102,7 @@ def line_table(documents: DataFrame, min_words: int, min_words_alike: int) -> Da
 def _texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The text of some ``(line, doc_id, place)``."""
     wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("place", "line")).alias("wanted"))
-    texts = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
+    texts = rows_of(documents.select("doc_id", "text"), lines, "doc_id").withColumn("lines", F.split("text", "\n")).join(wanted, "doc_id")
     each = texts.select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
         w["line"].alias("line"), w["place"].alias("place"), F.get("lines", w["place"]).alias("words")
     ))).alias("w"))
@@ -157,7 +158,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_words_a
     halves = distinct.select("line", "first", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     candidates = halves.join(shared, "half", "left_semi").groupBy("line").agg(F.first("first").alias("first"))
-    near = scratch.store(_texts_of(documents, candidates.select("line", "first.*")))
+    near = scratch.store(_texts_of(documents, scratch.store(candidates.select("line", "first.*"))))
 
     keys = scratch.store(_variant_keys(near))
     earliest = lambda kinds: F.min(F.when(F.col("kind").isin(kinds), F.struct("first", "line")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.session import run_dir
@@ -14,8 +16,14 @@ class Scratch:
         self.spark, self.folder, self.n = spark, run_dir(spark, name), 0
 
     def store(self, table: DataFrame) -> DataFrame:
-        """Write a table and read it back."""
+        """Write a table and read it back.
+
+        What led to the table is then garbage. Spark deletes its shuffle files only when
+        the driver collects garbage, by default every half hour, so it is asked to now.
+        """
         self.n += 1
         path = f"{self.folder}/{self.n}"
         table.write.parquet(path)
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(table.schema).parquet(path)
