@@ -25,7 +25,7 @@ from tierflow.llm.words import slices
 
 NEVER = 1 << 60
 LONG_WORD = 48
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 # The split rule of byte-level vocabularies, with white space as Unicode defines it.
 WORD = regex.compile(

@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 from tierflow.llm.words import slices
 
 LENGTH = 2048
-STRETCH = 192 * LENGTH
+STRETCH = 96 * LENGTH
 SENTENCE_CUT, INNER_CUT, WINDOW = 2, 12, 8
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+LEARN_AT_ONCE = 4096
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,9 +41,11 @@ class PieceEncoder:
         self.starts, self.sizes, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
 
     def _learn(self, parts: list[str]) -> None:
-        if len(self.number) > REMEMBERED:
-            self.__init__(self.tokenizer)
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        encoded = [
+            x.ids
+            for at in range(0, len(parts), LEARN_AT_ONCE)
+            for x in self.tokenizer.encode_batch_fast(parts[at : at + LEARN_AT_ONCE], add_special_tokens=False)
+        ]
         self.number.update(zip(parts, range(len(self.number), len(self.number) + len(parts)), strict=True))
         sizes = np.array([len(x) for x in encoded], np.int64)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
@@ -188,5 +191,7 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int = 1, length: int
                     if stream.size > STRETCH:
                         yield from flush(False)
         yield from flush(True)
+        del encoder, stream, tokenizer
+        pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "text").mapInArrow(pieces, PIECES)
