@@ -16,7 +16,7 @@ DAY_FIRST = "dd/MM/yyyy"
 #: Layout of silver's date text.
 ISO_DATE = "yyyy-MM-dd"
 #: Exactly two digits, '/', two digits, '/', four digits; year 0000 names no real day.
-DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$"
+DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 #: Microseconds in one day.
 MICROS_PER_DAY = 86_400_000_000
 
@@ -32,7 +32,7 @@ def parse_day_first(col: Column | str) -> Column:
 def day_first_is_calendar_error(col: Column | str) -> Column:
     """True when the text has the ``dd/MM/yyyy`` digit shape but names no real day."""
     c = as_column(col)
-    return c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & parse_day_first(c).isNull()
+    return c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z") & parse_day_first(c).isNull()
 
 
 def iso_text(date_col: Column | str) -> Column:

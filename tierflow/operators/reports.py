@@ -152,14 +152,10 @@ def _customer_months(silver: DataFrame) -> DataFrame:
 def new_customers_per_month(silver: DataFrame) -> DataFrame:
     """Per calendar month: customers whose first dated order falls in it, and the
     distinct orders those customers placed within that month."""
-    per_month = _customer_months(silver).groupBy("customer_id", "month_idx").agg(
-        F.count_distinct("order_id").alias("orders")
-    )
-    first = per_month.groupBy("customer_id").agg(
-        F.min("month_idx").alias("month_idx"), F.min_by("orders", "month_idx").alias("orders")
-    )
-    out = first.groupBy("month_idx").agg(
-        F.count(F.lit(1)).alias("new_customers"), F.sum("orders").alias("first_month_orders")
+    placed = _customer_months(silver).distinct()
+    first = placed.groupBy("customer_id").agg(F.min("month_idx").alias("month_idx"))
+    out = placed.join(first, ["customer_id", "month_idx"]).groupBy("month_idx").agg(
+        F.count_distinct("customer_id").alias("new_customers"), F.count_distinct("order_id").alias("first_month_orders")
     )
     return out.select(
         F.floor(F.col("month_idx") / 12).cast("int").alias("year"),

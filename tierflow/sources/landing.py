@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.columns import source_dir
 
-#: One CSV field: a quoted field with doubled inner quotes, or unquoted text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+#: A comma and one CSV field: quoted with doubled inner quotes, or unquoted text.
+#: Possessive, so that long quoted fields take no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 TRAILER_PATTERN = r"^TOTAL ROWS,([0-9]+)$"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,7 +42,7 @@ def _unquote(field: Column) -> Column:
 
 def fields_of(line: Column) -> Column:
     """CSV fields of a line, unquoted, as an array of strings."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def headers(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -34,12 +34,13 @@ def stored_schema(spark: SparkSession, path: str) -> StructType | None:
 
 def schema_conflicts(stored: StructType, incoming: StructType) -> list[str]:
     """Columns present in both schemas under different types (names compared
-    case-insensitively, as Spark resolves them).  New columns are no conflict."""
+    case-insensitively, as Spark resolves them).  New columns are no conflict, nor are
+    partition columns that hold nothing but NULL so far and thus have no type."""
     old = {f.name.lower(): f.dataType for f in stored.fields}
     return [
         f"{f.name}: stored {old[f.name.lower()].simpleString()}, incoming {f.dataType.simpleString()}"
         for f in incoming.fields
-        if f.name.lower() in old and old[f.name.lower()] != f.dataType
+        if f.name.lower() in old and old[f.name.lower()] not in (f.dataType, NullType())
     ]
 
 
@@ -154,6 +155,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
@@ -172,6 +175,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("nullValue", None)
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", False)
+        .option("multiLine", True)
         .csv(path)
     )
 
