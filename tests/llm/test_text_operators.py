@@ -81,6 +81,17 @@ def test_near_duplicate_components_match_brute_force(documents, texts, n, percen
     assert sorted(map(str, map(tuple, got))) == sorted(str((i, len(s), component.get(i))) for i, s in sets)
 
 
+def test_parities_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for only_left, only_right, both in ((0, 0, 5), (1, 0, 0), (3, 40, 900), (2000, 1500, 100)):
+        hashes = rng.integers(0, 2**64 - 1, only_left + only_right + both, np.uint64)
+        left, right = hashes[: only_left + both], hashes[only_left:]
+        bits = jaccard_join.parities(np.concatenate([left, right]), np.repeat([0, 1], [len(left), len(right)]), 2).reshape(2, -1)
+        apart = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        assert apart <= only_left + only_right
+        assert (apart > 0) == (only_left + only_right > 0)
+
+
 def test_lines_within_one_word_of_an_earlier_line_go(spark):
     rng = random.Random(5)
     line = sentence(rng, 14)

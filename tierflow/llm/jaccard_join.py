@@ -3,8 +3,8 @@
 A grouped prefix join. Shingles are put in one global order, rare ones first; two similar
 sets must share a shingle within their short openings (prefixes). Equal sets count as one
 document, and sets of the same prefix and size as one group. Groups that meet in a prefix
-shingle are filtered by size and position, then expanded, and their members verified on
-the full sets.
+shingle are filtered by size and position, then expanded, and their members verified:
+first on small bitmaps that rule out most unlike pairs, then on the full sets.
 
 Large clusters of copies would give a pair for every two members. Only links between
 different components matter, so each prefix shingle first ties its groups to one hub, the
@@ -29,6 +29,7 @@ from tierflow.llm.shingles import shingle_sets
 from tierflow.llm.words import mix, slices
 
 SLOT_BITS = 16
+PARITY_WORDS = 16
 
 
 def shingle_frequencies(documents: DataFrame, n: int) -> np.ndarray:
@@ -49,11 +50,23 @@ def shingle_frequencies(documents: DataFrame, n: int) -> np.ndarray:
     return frequencies
 
 
+def parities(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """1,024 bits for each set: whether an even or odd number of its hashes fall on each.
+
+    A shingle that only one of two sets holds flips one bit, so two sets differ in at
+    least as many shingles as their parities differ in bits.
+    """
+    bits = np.zeros(rows * PARITY_WORDS, np.uint64)
+    word = (hashes >> np.uint64(6)) & np.uint64(PARITY_WORDS - 1)
+    np.bitwise_xor.at(bits, row * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return bits
+
+
 def describe_sets(documents: DataFrame, n: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """``doc_id, size, content, group, prefix`` of each text.
+    """``doc_id, size, content, group, prefix, parity`` of each text.
 
     These are its number of shingles, checksums of the whole set and of size and prefix,
-    and the prefix itself.
+    the prefix itself, and the set's parities.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -76,10 +89,13 @@ def describe_sets(documents: DataFrame, n: int, percent: int, frequencies: np.nd
                     pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)),
                     pa.array(group.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefix.view(np.int64))),
-                ], ["doc_id", "size", "content", "group", "prefix"])
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parities(hashes, row, len(sizes)).view(np.int64))
+                    ),
+                ], ["doc_id", "size", "content", "group", "prefix", "parity"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(describe, "doc_id long, size int, content long, group long, prefix array<long>")
+    return rows.mapInArrow(describe, "doc_id long, size int, content long, group long, prefix array<long>, parity array<long>")
 
 
 def _can_match(percent: int, size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
@@ -88,16 +104,28 @@ def _can_match(percent: int, size: Column, place: Column, other_size: Column, ot
     return left * (100 + percent) >= (size + other_size) * percent
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+def _may_be_similar(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose parities don't already show too many different shingles."""
+    left = described.select(F.col("doc_id").alias("a"), F.col("size").alias("size"), F.col("parity").alias("left"))
+    right = described.select(F.col("doc_id").alias("b"), F.col("size").alias("other_size"), F.col("parity").alias("right"))
+    apart = F.aggregate(F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    close = apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    return pairs.join(left, "a").join(right, "b").where(close).select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, described: DataFrame, documents: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose full sets are similar enough; only their texts are read again."""
-    pairs = scratch.store(pairs)
-    ids = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = scratch.store(_full_sets(rows_of(documents, ids, "doc_id"), n))
+    own = Scratch(documents.sparkSession, "pairs")
+    pairs = own.store(_may_be_similar(own.store(pairs), described, percent))
+    ids = own.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = own.store(_full_sets(rows_of(documents, ids, "doc_id"), n))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
     similar = common * (100 + percent) >= (F.size("left") + F.size("right")) * percent
-    return scratch.store(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
+    links = scratch.store(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
+    own.clear()
+    return links
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -138,7 +166,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     first_pairs = tied.join(members, "group").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
 
-    links = _verified(first_pairs, documents, n, percent, scratch)
+    links = _verified(first_pairs, described, documents, n, percent, scratch)
     components = connected_components(links, scratch)
 
     placed = scratch.store(
@@ -146,7 +174,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         .join(components, F.col("doc_id") == F.col("node"), "left")
         .select("group", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    more = _verified(_unsettled_pairs(met, placed, percent), documents, n, percent, scratch)
+    more = _verified(_unsettled_pairs(met, placed, percent), described, documents, n, percent, scratch)
     if not more.isEmpty():
         components = connected_components(links.union(more), scratch)
 

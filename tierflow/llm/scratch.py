@@ -27,3 +27,8 @@ class Scratch:
         gc.collect()
         self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(table.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete this run's folder, once nothing reads its tables any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
