@@ -168,6 +168,15 @@ def test_base_scores_match_word_counts_and_the_model_does_better(spark, texts, d
     assert all(np.isfinite(r.score) for r in got)
 
 
+def test_model_tells_words_of_one_ending_and_frequency_apart_by_the_word_before(spark):
+    """Each of 20,000 first words has a follower of its own, more than the class weights have rows for."""
+    n = 20_000
+    rows = [(-1 - i, " ".join(f"a{k} b{k}gol" for k in range(i, n, 50)), True) for i in range(50)] * 2
+    rows += [(i, f"a{i} b{i}gol", False) for i in range(200)] + [(1000 + i, f"a{i} b{i + 1}gol", False) for i in range(200)]
+    got = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    assert all(got[i] > got[1000 + i] + 0.1 for i in range(200))
+
+
 def test_classifiers_on_held_out_labels(spark):
     """Quality tells symbol noise from prose; toxicity finds insults and ignores who is mentioned."""
     rng = random.Random(8)

@@ -1,19 +1,21 @@
-"""Language-model scores of whole texts: a hashed maximum-entropy model over word classes.
+"""Language-model scores of whole texts: word runs over a hashed maximum-entropy model of word classes.
 
-A word's probability is that of its class after the words before it, times that of the
-word within its class. Classes group words by their last letters, which carry grammar and
+The counts of all runs of two and three words tell how likely a word is after the words
+before it. Where a run is rare, the estimate leans on the shorter run, and in the end on
+the probability of the word's class times that of the word within its class. Classes group words by their last letters, which carry grammar and
 language. The class is predicted by a softmax over hashed features: the word before, the
 classes of the two words before (an n-gram) and those one and two further back (skips).
 Each task trains on the texts it holds and the tasks' weights are averaged.
 
 Words are counted over the whole corpus. Texts are kept as blocks of word numbers with a
 sorted dictionary each; dictionaries are cut by hash range, summed range by range, and the
-totals go back to the blocks. No table of all words is ever held in one place.
+totals go back to the blocks. Runs are counted in the same way, so what is learnt about
+context grows with the corpus. No table of all words or runs is ever held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ from tierflow.llm.words import mix, slices, words_of
 
 CLASSES = 64
 ROW_BITS = 14
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 RANGE_WORDS = 400_000
+RANGE_RUNS = 1_000_000
+PRIOR = (1000.0, 30.0)
 BATCH = 4096
 END = np.uint64(0x5DEECE66D1234567)
 END_CLASS = 0
@@ -114,11 +118,64 @@ def count_words(corpus: DataFrame, ranges: int) -> DataFrame:
     return pieces.groupBy("range").applyInArrow(total, "range int, block long, counts binary, totals array<long>")
 
 
+def _bytes_of(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second ones and so on, which compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
+def _look_back(sizes: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function that gives for each token the value ``k`` tokens before it in its text, else ``start``."""
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return lambda values, k, start=0: np.where(place >= k, np.concatenate([np.zeros(k, values.dtype), values[:-k]])[: len(values)], values.dtype.type(start))
+
+
+def word_runs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the two words that end with each token, then of the three; zeros stand before a text."""
+    back = _look_back(sizes)
+    two = mix(words + mix(back(words, 1) + np.uint64(1)))
+    return np.concatenate([two, mix(two + mix(back(words, 2) + np.uint64(2)))])
+
+
+def count_runs(corpus: DataFrame, ranges: int) -> DataFrame:
+    """For each block and hash range the corpus counts of the block's distinct runs, in the order of their hashes."""
+    width = (1 << 64) // ranges + 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([min(i * width, 2**64 - 1) for i in range(ranges)], np.uint64)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                words, _, sizes = _tokens(row)
+                runs, at = np.unique(word_runs(words, sizes), return_inverse=True)
+                learnt = np.tile(np.repeat(np.array(row["learn"], bool), sizes), 2)
+                counts = np.bincount(at[learnt], minlength=len(runs)).astype(np.uint32)
+                cuts = np.append(np.searchsorted(runs, edges), len(runs))
+                own = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                yield pa.RecordBatch.from_pydict({
+                    "range": pa.array([k for k, _ in own], pa.int32()), "block": pa.array([row["block"]] * len(own), pa.int64()),
+                    "steps": [_bytes_of(np.diff(runs[x], prepend=np.uint64(0))) for _, x in own], "counts": [_bytes_of(counts[x]) for _, x in own],
+                })
+
+    def total(table: pa.Table) -> pa.Table:
+        parts = [np.cumsum(_numbers(x.as_py(), np.uint64), dtype=np.uint64) for x in table["steps"]]
+        counts = np.concatenate([_numbers(x.as_py(), np.uint32) for x in table["counts"]])
+        runs, at = np.unique(np.concatenate(parts), return_inverse=True)
+        sums = np.bincount(at, counts, len(runs)).astype(np.int64)[at]
+        cuts = np.cumsum([len(x) for x in parts])[:-1]
+        return pa.table({"range": table["range"], "block": table["block"], "counts": pa.array([_bytes_of(x) for x in np.split(sums, cuts)], pa.binary())})
+
+    needed = corpus.select("block", "words", "dictionary", "classes", "sizes", "learn")
+    pieces = needed.mapInArrow(cut, "range int, block long, steps binary, counts binary")
+    return pieces.groupBy("range").applyInArrow(total, "range int, block long, counts binary")
+
+
 def feature_rows(words: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Four weight rows for each token, from the up to three words before it in its text."""
-    ends = np.cumsum(sizes)
-    place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
-    back = lambda values, k: np.where(place >= k, np.concatenate([np.zeros(k, values.dtype), values[:-k]])[: len(values)], values.dtype.type(0))
+    back = _look_back(sizes)
     one, two, three = (back(classes.astype(np.uint64), k) for k in (1, 2, 3))
     keys = (back(words, 1), one * np.uint64(64) + two + np.uint64(1 << 20), one * np.uint64(64) + three + np.uint64(2 << 20), two * np.uint64(64) + three + np.uint64(3 << 20))
     return np.stack([(mix(k) >> np.uint64(64 - ROW_BITS)).astype(np.uint16) for k in keys], 1)
@@ -208,7 +265,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     token; null and empty texts are that token alone. Returns for each row ``doc_id,
     n_tokens, n_known`` (tokens that occur in learnt texts), ``train_tokens, base_score``
     (log10 probability by add-one word frequencies) and ``score`` (by the model). An
-    unseen word has the weight of one occurrence, in its class as in the base.
+    unseen word has the weight of one occurrence, in its class as in the base. A run in a
+    learnt text is judged by its other occurrences, so that learnt texts and others compare.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "language-model")
@@ -216,6 +274,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     corpus = scratch.store(encode_corpus(rows))
     entries = corpus.agg(F.sum(F.length("classes"))).first()[0] or 0
     counts = scratch.store(count_words(corpus, max(1, entries // RANGE_WORDS)))
+    tokens = (corpus.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
+    runs = scratch.store(count_runs(corpus, max(1, 2 * tokens // RANGE_RUNS)))
     totals = np.zeros(2 * CLASSES, np.int64)
     for place, n in counts.where("block is null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
         totals[place] = n
@@ -237,13 +297,21 @@ def score_texts(documents: DataFrame) -> DataFrame:
                     class_odds(weights, features[a : a + BATCH])[np.arange(len(features[a : a + BATCH])), classes[a : a + BATCH]]
                     for a in range(0, len(features), BATCH)
                 ])
+                chance = np.exp(odds.astype(float)) * 10 ** (seen - within[classes])
+                _, at = np.unique(word_runs(words, sizes), return_inverse=True)
+                sums = np.concatenate([_numbers(x["counts"], np.int64) for x in sorted(row["runs"], key=lambda x: x["range"])])
+                two, three = np.split(sums[at], 2)
+                own, back = np.repeat(np.array(row["learn"], bool), sizes), _look_back(sizes)
+                for count, shorter, prior in ((two, known, PRIOR[0]), (three, two, PRIOR[1])):
+                    chance = (count - own + prior * chance) / (back(shorter, 1, totals[END_CLASS]) - own + prior)
                 first = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": sizes, "n_known": np.add.reduceat((known > 0).astype(np.int64), first),
                     "train_tokens": np.full(len(sizes), tokens), "base_score": np.add.reduceat(seen - np.log10(tokens + distinct + 1.0), first),
-                    "score": np.add.reduceat(odds / np.log(10) + seen - within[classes], first),
+                    "score": np.add.reduceat(np.log10(chance), first),
                 })
 
-    found = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("range", "counts")).alias("found"))
-    needed = corpus.select("block", "doc_ids", "sizes", "words", "dictionary", "classes").join(found, "block")
+    of_block = lambda table, name: table.groupBy("block").agg(F.collect_list(F.struct("range", "counts")).alias(name))
+    needed = corpus.select("block", "doc_ids", "learn", "sizes", "words", "dictionary", "classes")
+    needed = needed.join(of_block(counts.where("block is not null"), "found"), "block").join(of_block(runs, "runs"), "block")
     return needed.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
