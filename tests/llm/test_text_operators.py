@@ -99,11 +99,17 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     lines = [line, " ".join(words[1:]), " ".join([*words[:7], "new", *words[7:]]), " ".join([*words[:3], "new", *words[4:]]), sentence(rng, 14), "too short"]
     rows = [(i, x) for i, x in enumerate([*lines, f"too short\n{line.upper()}\nrest", None, ""])]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [got[i][1] for i in range(9)] == [0, 1, 1, 1, 0, 0, 1, 0, 0]
-    assert got[6][0] == "too short\nrest"
+    assert [got[i][1] for i in range(9)] == [0, 1, 1, 1, 0, 0, 2, 0, 0]
+    assert got[6][0] == "rest"
     assert got[7][0] is None
 
 
+def test_short_and_unspaced_repeated_lines_go(spark):
+    rows = [(1, "Menu\n\nread more of our news\n版权所有未经许可不得转载本站内容\na b c d e"), (2, "menu\n\nread more of their news\n版权所有未经许可不得转载本网内容\na b c d f"), (3, "版权所有未经许可不得转载本站内容\n新内容")]
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\na b c d f", 3), 3: ("新内容", 1)}
+
+
 def test_byte_level_ids_equal_the_library_and_round_trip(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, columns = Tokenizer.from_file(path), bpe.BpeColumns(spark, path)

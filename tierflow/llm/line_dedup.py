@@ -8,6 +8,8 @@ earliest, and a minimum per key finds each line's earliest match: no pairs are f
 
 Variants cost one key a word. Only lines that share an exact half with another line can
 have a match (a single edit leaves one half intact), so only those emit variants.
+
+In scripts that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -16,15 +18,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.prefilter import rows_of
 from tierflow.llm.scratch import Scratch
-from tierflow.llm.words import BASE, INVERSE, SEPARATOR, Words, mix, slices, words_of
+from tierflow.llm.words import BASE, INVERSE, SEPARATOR, Words, mix, slices, text_bytes, words_of
+
+MIN_WORDS = 1
+MIN_WORDS_ALIKE = 5
+MIN_CHARACTERS_ALIKE = 12
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 
-MIN_WORDS = 5
-MIN_WORDS_ALIKE = 12
+def line_words(lines: pa.Array) -> Words:
+    """The words of each line; a character of an unspaced script is a word by itself."""
+    if (text_bytes(lines)[0] >= 0xE0).any():
+        lines = pc.replace_substring_regex(lines, UNSPACED, r" \1 ")
+    return words_of(lines)
 
 
 class LineWords:
@@ -83,10 +95,11 @@ def line_table(documents: DataFrame, min_words: int, min_words_alike: int) -> Da
         for batch in batches:
             for part in slices(batch, "text"):
                 lines, row, place = split_lines(part.column("text"))
-                known = LineWords(words_of(lines))
+                known = LineWords(line_words(lines))
                 halves, n = known.halves()
                 kept = np.flatnonzero(n >= min_words)
-                keys = np.where(n[kept] >= min_words_alike, 4, 0)
+                long = pc.greater_equal(pc.utf8_length(lines), MIN_CHARACTERS_ALIKE).to_numpy(zero_copy_only=False)
+                keys = np.where((n[kept] >= min_words_alike) & long[kept], 4, 0)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(keys)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(row[kept])),
@@ -115,7 +128,7 @@ def _variant_keys(near: DataFrame) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "words", 1 << 20):
-                words = words_of(part.column("words"))
+                words = line_words(part.column("words"))
                 known = LineWords(words)
                 line, shorter = known.variants()
                 n = np.diff(words.offsets)
@@ -136,7 +149,7 @@ def _variant_keys(near: DataFrame) -> DataFrame:
 
 def one_word_apart(left: str, right: str) -> bool:
     """Whether at most one inserted, deleted or replaced word parts two lines; case of A-Z aside."""
-    a, b = words_of(pa.array([left])).hashes.tolist(), words_of(pa.array([right])).hashes.tolist()
+    a, b = line_words(pa.array([left])).hashes.tolist(), line_words(pa.array([right])).hashes.tolist()
     if len(a) > len(b):
         a, b = b, a
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
@@ -147,8 +160,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_words_a
     """``doc_id, place`` of every line that an earlier line equals or is alike to.
 
     Lines are ordered by ``doc_id``, then by place in the text (from 0). Lines of fewer
-    than ``min_words`` words are never repeated lines; from ``min_words_alike`` words on,
-    one word may differ. Documents without an id or text have no lines.
+    than ``min_words`` words are never repeated lines, and blank lines never are; from
+    ``min_words_alike`` words and ``MIN_CHARACTERS_ALIKE`` characters on, one word may differ. Documents without an id or text have no lines.
     """
     scratch = Scratch(documents.sparkSession, "lines")
     lines = line_table(documents, min_words, min_words_alike)
