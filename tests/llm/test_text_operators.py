@@ -215,6 +215,17 @@ def test_url_rules_and_templates(spark):
     assert (got[10].rule, got[10].verdict, got[30].verdict) == (None, "block", "allow")
 
 
+def test_url_templates_reach_unlabelled_and_deep_branches(spark):
+    urls = [f"http://shop.org/{kind}/{i}" for kind in ("ads", "offers") for i in range(5)] + ["http://shop.org/deals/1"]
+    urls += [f"http://deep.org/a/b/c/d/{kind}/{i}" for kind in ("ads", "news") for i in range(9)]
+    rules = [("block", "shop.org/ads/"), ("block", "shop.org/offers/")]
+    rules += [(verdict, f"deep.org/a/b/c/d/{kind}/{i}") for verdict, kind in (("block", "ads"), ("allow", "news")) for i in range(8)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.url: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got["http://shop.org/deals/1"] == "block"
+    assert (got["http://deep.org/a/b/c/d/ads/8"], got["http://deep.org/a/b/c/d/news/8"]) == ("block", "allow")
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

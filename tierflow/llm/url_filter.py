@@ -2,7 +2,8 @@
 
 Each host has a tree of path segments. Segments that vary freely (numbers, or values that
 hardly recur) become the wildcard ``*``; sibling branches whose labelled shares do not
-differ significantly are merged. A template is rejected when its smoothed share of blocked
+differ significantly are merged, and branches without labels join them where several
+labelled ones tell what to expect. A template is rejected when its smoothed share of blocked
 labels is high enough. Everything is counted and joined by Spark, level by level.
 """
 
@@ -14,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 3
+from tierflow.llm.scratch import Scratch
+
 WILDCARD = "*"
 
 
@@ -44,7 +46,6 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
     *,
-    levels: int = LEVELS,
     fresh_share: float = 0.5,
     similar: float = 1.96,
     smoothing: float = 2.0,
@@ -56,42 +57,51 @@ def judge_urls(
     their template's share of blocked labels is at least ``reject``, after ``smoothing``
     allowed labels are added: a template with few or no labels is allowed. A segment is a wildcard if it is a number or if
     its place holds four different values or more and more than ``fresh_share`` of its
-    URLs have a value of their own. Siblings are merged if their shares differ from that of
-    all siblings by less than ``similar`` standard errors; branches without labels stay by
-    themselves. Segments beyond ``levels`` don't matter. Columns of ``pages`` that have
+    URLs have a value of their own. Siblings are merged if their shares, smoothed towards that
+    of all siblings, differ from it by at most ``similar`` standard errors. So branches without
+    labels join the merged ones, but stay by themselves if fewer than two siblings have
+    labels. Paths count in full, however deep. Columns of ``pages`` that have
     one of the new names are replaced.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.withColumn("host", host).withColumn("path", path)
     rule, verdict = longest_rule(rules, F.col("host"), F.col("path"))
-    rows = rows.withColumn("rule", rule).withColumn("_label", verdict).withColumn("template", F.lit(""))
+    rows = rows.withColumn("rule", rule).withColumn("_label", verdict)
+    blocked = F.count(F.when(F.col("_label") == "block", 1))
+    urls = rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.count("_label").alias("labels"), blocked.alias("bad"))
     parts = F.filter(F.split("path", "/"), lambda x: x != "")
-    blocked, labelled = F.sum((F.col("_label") == "block").cast("int")), F.count("_label")
 
-    for level in range(levels):
-        segment = F.coalesce(F.get(parts, F.lit(level)), F.lit(""))
-        rows = rows.withColumn("_segment", F.when(segment.rlike("^[0-9]+$"), WILDCARD).otherwise(segment))
-        own = rows.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"), labelled.alias("labels"), F.coalesce(blocked, F.lit(0)).alias("bad"))
+    scratch = Scratch(pages.sparkSession, "urls")
+    open_urls, level = scratch.store(urls.withColumn("parts", parts).withColumn("template", F.lit(""))), 0
+    ended = open_urls.limit(0)
+    while not open_urls.isEmpty():
+        segment = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
+        open_urls = open_urls.withColumn("_segment", F.when(segment.rlike("^[0-9]+$"), WILDCARD).otherwise(segment))
+        own = open_urls.groupBy("host", "template", "_segment").agg(*[F.sum(c).alias(c) for c in ("n", "labels", "bad")])
         place = own.groupBy("host", "template").agg(
-            F.count("*").alias("values"), F.sum("n").alias("all"), F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad")
+            F.count("*").alias("values"), F.sum("n").alias("all"), F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"),
+            F.count(F.when(F.col("labels") > 0, 1)).alias("informed"),
         )
         share = F.try_divide("all_bad", "all_labels")
-        error = F.sqrt(F.try_divide(share * (1 - share), F.col("labels")))
+        weight = F.col("labels") + smoothing
+        error = F.sqrt(share * (1 - share) / weight)
+        near = F.abs((F.col("bad") + smoothing * share) / weight - share) <= similar * error + 1e-9
         free = (F.col("values") >= 4) & (F.col("values") > fresh_share * F.col("all"))
-        alike = (F.col("labels") > 0) & (F.col("_segment") != "") & ((F.abs(F.try_divide("bad", "labels") - share) <= similar * error))
+        alike = (F.col("_segment") != "") & ((F.col("labels") > 0) | (F.col("informed") > 1)) & near
         branch = F.when(free | F.coalesce(alike, F.lit(False)), WILDCARD).otherwise(F.col("_segment"))
         branches = own.join(place, ["host", "template"]).select("host", "template", "_segment", branch.alias("_branch"))
-        rows = rows.join(branches, ["host", "template", "_segment"]).withColumn(
-            "template", F.when(F.col("_segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), "_branch"))
-        ).drop("_branch")
+        template = F.when(F.col("_segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), "_branch"))
+        grown = scratch.store(open_urls.join(branches, ["host", "template", "_segment"]).withColumn("template", template).drop("_segment", "_branch"))
+        ended = ended.unionByName(grown.where(F.size("parts") <= level))
+        open_urls, level = grown.where(F.size("parts") > level), level + 1
 
-    purity = rows.groupBy("host", "template").agg(labelled.alias("_labels"), F.coalesce(blocked, F.lit(0)).alias("_bad"))
-    smoothed = F.col("_bad") / (F.col("_labels") + smoothing)
+    purity = ended.groupBy("host", "template").agg((F.sum("bad") / (F.sum("labels") + smoothing)).alias("blocked_share"))
     judged = F.when(F.col("blocked_share") >= reject, "block").otherwise("allow")
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "template", "blocked_share")]
+    new = ("host", "path", "rule", "verdict", "template", "blocked_share")
+    found = ended.select("host", "path", "template").join(purity, ["host", "template"])
     return (
-        rows.join(purity, ["host", "template"])
-        .withColumn("blocked_share", smoothed)
+        rows.drop("template", "blocked_share")
+        .join(found, ["host", "path"])
         .withColumn("verdict", F.coalesce("_label", judged))
-        .select(*kept, "host", "path", "rule", "verdict", "template", "blocked_share")
+        .select(*[c for c in pages.columns if c not in new], *new)
     )
