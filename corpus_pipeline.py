@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.llm import jaccard_join, line_dedup, packing, quality, toxicity
 from tierflow.llm.queries import read
@@ -31,8 +32,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier document holds."""
-    return line_dedup.drop_repeated_lines(docs).select(docs.columns)
+    """The documents without the lines that an earlier document holds.
+
+    A document that loses all its words is a copy and goes; one that never had words stays.
+    """
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    rest = line_dedup.drop_repeated_lines(docs.withColumn("_wordless", wordless))
+    return rest.where(F.col("_wordless") | ~wordless).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

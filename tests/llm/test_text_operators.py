@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tierflow.llm import (
     bpe,
     exact_dedup,
@@ -110,6 +111,12 @@ def test_short_and_unspaced_repeated_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("\na b c d f", 3), 3: ("新内容", 1)}
 
 
+def test_documents_emptied_of_repeated_lines_go(spark):
+    rows = [(1, "one line\nanother"), (2, "another\n\none line"), (3, ""), (4, None), (5, "another\nnew")]
+    got = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, got)) == [(1, "one line\nanother"), (3, ""), (4, None), (5, "new")]
+
+
 def test_byte_level_ids_equal_the_library_and_round_trip(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, columns = Tokenizer.from_file(path), bpe.BpeColumns(spark, path)
