@@ -111,6 +111,13 @@ def test_short_and_unspaced_repeated_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("\na b c d f", 3), 3: ("新内容", 1)}
 
 
+def test_lines_are_compared_for_32_bit_ids_too(spark):
+    words = [f"word{k}" for k in range(14)]
+    rows = [(i, " ".join([*words[:i], "new", *words[i + 1 :]])) for i in range(10)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame([(99, "other"), (-1, " ".join(words)), *rows], "doc_id int, text string"))
+    assert got.where("lines_dropped = 1").count() == 10
+
+
 def test_documents_emptied_of_repeated_lines_go(spark):
     rows = [(1, "one line\nanother"), (2, "another\n\none line"), (3, ""), (4, None), (5, "another\nnew")]
     got = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()

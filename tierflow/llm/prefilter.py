@@ -11,12 +11,13 @@ SLOTS = 1 << 23
 
 
 def rows_of(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose ``key`` occurs in ``keys``.
+    """The rows of ``table`` whose ``key`` occurs in ``keys``, with the key in the type of ``keys``.
 
     A bitmap of hashed keys, always one megabyte, drops most other rows where they are
     read; a join drops the rest. With very many keys the bitmap fills up and the join does
     all the work, with the same result.
     """
+    table = table.withColumn(key, F.col(key).cast(keys.schema[key].dataType))
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)) + 1
     maps = keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
