@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm import bpe, exact_dedup, jaccard_join, language_model, line_dedup, packing, quality, topk, toxicity, url_filter
+from tierflow.llm import (
+    bpe,
+    exact_dedup,
+    filter_audit,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    repeated_spans,
+    token_alignment,
+    topk,
+    toxicity,
+    url_filter,
+)
 
 URL_RULES = (
     ("allow", "com/"),
@@ -106,3 +120,25 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL: by the longest fitting rule, else by its path template."""
     pages = read(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove at each step of all their orders, by language of the documents."""
+    masks = filter_audit.failure_masks(read(spark, folder, "documents"), "lang")
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit_orders(masks.join(labels, "doc_id", "left"))
+
+
+def token_alignment_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Link the tokens of two vocabularies in every document and count the links over all documents."""
+    aligned = token_alignment.align_tokens(read(spark, folder, "documents"), *token_alignment.default_files(tokenizers))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return aligned.select(*token_alignment.LONGS, digest.alias("groups_sha256"))
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes that lie in 100 bytes which stand in an earlier place too."""
+    cut = repeated_spans.drop_repeated_spans(read(spark, folder, "documents"), 100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
