@@ -130,7 +130,8 @@ def _sort_pass(texts: DataFrame, length: int, piece: int, scratch: Scratch, keep
     rows = scratch.store(texts.select("doc", "place", "text").mapInArrow(cut, kind))
     fresh = rows.where("not repeated").drop("repeated")
     shared = fresh.groupBy("piece").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
-    shared = shared.where("n > 1").select("piece", (F.col("a") < F.col("b")).alias("differ"))
+    # Stored by themselves, so that the counted rows are gone from disk before the rows themselves move.
+    shared = scratch.store(shared.where("n > 1").select("piece", (F.col("a") < F.col("b")).alias("differ")))
     earliest = F.rank().over(Window.partitionBy("piece", "stretch").orderBy("doc", "place")) == 1
     sorted_ = fresh.join(shared, "piece").withColumn("earliest", earliest)
     columns = ["doc", "place", "windows", *([F.when(F.col("earliest"), F.col("text")).alias("text")] if keep else [])]
