@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_matches_sql, data_dir
+from pyspark.sql import functions as F
 
+from tierflow.operators.reports import customer_history as history
+from tierflow.operators.reports import products_bought_together as pairs
 from tierflow.plans import reports as P
 
 CASES = [
@@ -31,6 +34,8 @@ CASES = [
     ("split_shipment_orders", P.split_shipment_orders, P.SPLIT_SHIPMENT_ORDERS_SQL),
     ("ship_mode_lead_time", P.ship_mode_lead_time, P.SHIP_MODE_LEAD_TIME_SQL),
     ("ship_mode_monthly_mix", P.ship_mode_monthly_mix, P.SHIP_MODE_MONTHLY_MIX_SQL),
+    ("customer_history", P.customer_history, P.CUSTOMER_HISTORY_SQL),
+    ("products_bought_together", P.products_bought_together, P.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("month_end_snapshots", P.month_end_snapshots_report, P.CUSTOMER_MONTHLY_SNAPSHOTS_SQL),
 ]
 
@@ -40,3 +45,23 @@ CASES = [
 def test_report_matches_sql(spark, scale, name, job, sql):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), folder, sql, f"{name}@{scale}")
+
+
+def test_history_periods_follow_ties_nulls_and_returning_values(spark):
+    rows = [
+        ("C", "2024-01-01", 1, "Ann", "x"), ("C", "2024-01-01", 2, "Bo", "x"), ("C", "2024-01-01", 2, None, "x"),
+        ("C", "2024-01-05", 3, None, "x"), ("C", "2024-01-07", 4, "Bo", None), ("C", "2024-01-09", 5, None, "x"),
+        ("D", "2024-01-01", 1, None, None), ("D", None, 2, "Di", "x"), (None, "2024-01-01", 1, "Ed", "x"),
+    ]
+    silver = spark.createDataFrame(rows, "customer_id string, order_date string, row_id long, customer_name string, segment string")
+    got = history(silver.withColumn("country", F.lit("NL"))).orderBy("customer_id", "valid_from").collect()
+    assert [(r.customer_id, str(r.valid_from)[8:], str(r.valid_to)[8:], r.customer_name, r.is_current) for r in got] == [
+        ("C", "01", "06", None, False), ("C", "07", "08", "Bo", False), ("C", "09", "", None, True), ("D", "01", "", None, True),
+    ]
+
+
+def test_pairs_of_a_huge_order_are_split_and_complete(spark):
+    lines = [("big", f"P{i:03}") for i in range(60)] + [("small", "P001"), ("small", "P000"), ("small", "P000"), ("one", "P000"), (None, "P002")]
+    frame = spark.createDataFrame(lines, "order_id string, product_id string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in pairs(frame, block=7).collect()}
+    assert len(got) == 60 * 59 // 2 and got["P000", "P001"] == (2, 3, 2) and got["P002", "P059"] == (1, 1, 1)

@@ -406,3 +406,45 @@ def month_end_snapshots(silver: DataFrame, windows: tuple[int, ...] = (30, 180,
         to_date.cast("long").alias("orders_to_date"),
     )
 
+
+
+def customer_history(silver: DataFrame) -> DataFrame:
+    """The periods over which each customer's name, segment and country stayed the same.
+
+    A day's attributes are those of its row with the highest ``row_id``; ties go to the
+    attributes that sort first, NULL before text. A period runs from its first order date to
+    the day before the next period, the last one without an end. A customer is first reduced
+    to one row a day, so the calendar bounds what the second window holds of the largest one."""
+    attributes = ["customer_name", "segment", "country"]
+    days = silver.select("customer_id", parse_iso("order_date").alias("valid_from"), "row_id", *attributes)
+    days = days.where("customer_id IS NOT NULL AND valid_from IS NOT NULL")
+    best = Window.partitionBy("customer_id", "valid_from").orderBy(F.desc_nulls_last("row_id"), *[F.asc_nulls_first(c) for c in attributes])
+    days = days.withColumn("rank", F.row_number().over(best)).where("rank = 1")
+    in_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    before = F.lag(F.struct(*attributes)).over(in_time)
+    starts = days.withColumn("before", before).where(~F.col("before").eqNullSafe(F.struct(*attributes)))
+    following = F.lead("valid_from").over(in_time)
+    return starts.select(
+        "customer_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), *attributes, following.isNull().alias("is_current")
+    )
+
+
+def products_bought_together(lines: DataFrame, block: int = 500) -> DataFrame:
+    """For each two products that share an order: orders with both, and with either.
+
+    Products of one order are paired by a join on the order. An order with more than
+    ``block`` products is dealt into blocks of about that size, and each two blocks meet
+    under a key of their own, so that no task pairs a huge order alone."""
+    held = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    sizes = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = held.join(sizes, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own, others = F.pmod(F.hash("product_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = dealt.select("order_id", F.col("product_id").alias("product_a"), own.alias("i"), others.alias("j"))
+    b = dealt.select("order_id", F.col("product_id").alias("product_b"), own.alias("j"), others.alias("i"))
+    pairs = a.join(b, ["order_id", "i", "j"]).where("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    for side in "ab":
+        own_orders = orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+        together = together.join(own_orders, f"product_{side}")
+    return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b")

@@ -17,19 +17,24 @@ from tierflow.operators import landed as L
 from tierflow.operators import quality as Q
 from tierflow.operators import reports as R
 from tierflow.operators import runs as U
-from tierflow.operators.bronze import to_bronze
+from tierflow.operators.bronze import PARTITION_COLUMNS, to_bronze
 from tierflow.operators.gold import anchor_of, latest_order_date
 from tierflow.operators.silver import silver_from_landed
 from tierflow.plans import layers as LY
+from tierflow.plans.customer_state import CustomerTable
+from tierflow.plans.daily import land_rows, refresh_silver
 from tierflow.session import run_dir
 from tierflow.sources import landing as LD
-from tierflow.sources.catalog import table_summary
+from tierflow.sources.catalog import register_table, table_summary
+from tierflow.sources.journal import new_run
 from tierflow.sources.storage import overwrite_partitions, read_csv, read_parquet, write_csv
-from tierflow.sources.tables import ingest_runs, landing_lines, order_lines, source_columns
+from tierflow.sources.tables import column_types, ingest_runs, landing_lines, order_lines, source_columns
 
 #: Landing cutoff used by the change reports: rows landed before it form the
 #: earlier build.
 LANDING_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+#: Where the rows after the first cutoff are split again into two loads.
+LATER_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 #: Order-date range read by :func:`sales_date_range`.
 SALES_RANGE = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
 
@@ -166,6 +171,45 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return partition_checksums(read_parquet(spark, compacted))
 
 
+# ---------------------------------------------------------------- daily loads
+
+
+def _load_in_turn(spark: SparkSession, landed: DataFrame, paths: LY.LayerPaths, cutoffs: list[dt.datetime], refresh) -> None:
+    """Land the rows up to each cutoff, then the rest, and call ``refresh`` after every load."""
+    at = F.col("landed_at")
+    bounds = [None, *cutoffs, None]
+    for after, before in zip(bounds[:-1], bounds[1:]):
+        batch = landed.where(at >= F.lit(after)) if after else landed
+        now = dt.datetime.now(dt.timezone.utc)
+        land_rows(spark, batch.where(at < F.lit(before)) if before else batch, paths.bronze, new_run(now), now)
+        refresh()
+
+
+def silver_incremental_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver built from the rows landed before the cutoff, then brought up to date with
+    the later ones by rebuilding only the order dates that they touch."""
+    paths = _paths(spark, "silver_incremental_build")
+    _load_in_turn(
+        spark, order_lines(spark, folder), paths, [LANDING_CUTOFF], lambda: refresh_silver(spark, paths.bronze, paths.silver)
+    )
+    register_table(spark, "silver", "sales", paths.silver, PARTITION_COLUMNS)
+    return LY.stored_silver(spark, paths)
+
+
+def gold_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold customer kept current over three loads, counting again only the groups that each one changes."""
+    paths = _paths(spark, "gold_customer_incremental")
+    customers = CustomerTable(spark, paths.gold_customer)
+
+    def refresh() -> None:
+        refresh_silver(spark, paths.bronze, paths.silver)
+        customers.refresh(paths.silver)
+
+    _load_in_turn(spark, order_lines(spark, folder), paths, [LANDING_CUTOFF, LATER_CUTOFF], refresh)
+    customers.register("gold", "customer")
+    return customers.read()
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -224,14 +268,8 @@ def declared_layout(spark: SparkSession, folder: str) -> list[str]:
 
 
 def declared_types(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """Every declared column with its type, in position order (added columns last)."""
-    rows = (
-        source_columns(spark, folder)
-        .orderBy(F.col("position").asc_nulls_last(), "added_on", "column_name")
-        .select("column_name", "data_type")
-        .collect()
-    )
-    return [(r.column_name, r.data_type) for r in rows]
+    """Every declared column with its type."""
+    return column_types(source_columns(spark, folder))
 
 
 def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,14 +278,13 @@ def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
     Each data line with its header's field count is loaded, fields matched to
     the declared columns by header name (so reordered headers and added
     columns load correctly) and typed by the declared layout; empty fields are
-    NULL.  Other non-blank lines go to a quarantine table with their file and
-    line number.  Bronze is appended, partitioned by the order date's parts."""
+    NULL.  Other non-blank lines, and lines with a value of another type, go to a
+    quarantine table with their file and line number.  Bronze is appended, partitioned by the order date's parts."""
     paths = _paths(spark, "bronze_ingest_csv")
     lines = landing_lines(spark, folder)
-    records = LD.typed_records(lines, declared_types(spark, folder)).drop("_dir")
-    LY.load_bronze(spark, records, paths)
-    quarantined = LD.classify_lines(lines).where(F.col("kind") == "quarantined")
-    quarantined.select("file_name", "line_no", "text").write.mode("overwrite").parquet(f"{paths.root}/quarantine")
+    layout = declared_types(spark, folder)
+    LY.load_bronze(spark, LD.typed_records(lines, layout).drop("_dir"), paths)
+    LD.rejected_lines(lines, layout).write.mode("overwrite").parquet(f"{paths.root}/quarantine")
     return read_parquet(spark, paths.bronze)
 
 

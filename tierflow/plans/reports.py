@@ -461,3 +461,46 @@ def month_end_snapshots_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer order counts as of every month end, computed in memory."""
     return R.month_end_snapshots(_silver(spark, folder))
 
+
+
+CUSTOMER_HISTORY_SQL = _with_silver(
+    """
+, days AS (
+  SELECT customer_id, order_date AS valid_from, customer_name, segment, country FROM sd
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, order_date
+    ORDER BY row_id DESC, customer_name NULLS FIRST, segment NULLS FIRST, country NULLS FIRST) = 1
+), starts AS (
+  SELECT * FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1 OR lag(customer_name) OVER w IS DISTINCT FROM customer_name
+    OR lag(segment) OVER w IS DISTINCT FROM segment OR lag(country) OVER w IS DISTINCT FROM country
+)
+SELECT customer_id, valid_from, lead(valid_from) OVER w - 1 AS valid_to, customer_name, segment, country,
+  lead(valid_from) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+"""
+)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's name, segment and country with the dates they applied."""
+    return R.customer_history(_silver(spark, folder))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+orders AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+  any_value(x.n) AS orders_a, any_value(y.n) AS orders_b
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN orders x ON x.product_id = a.product_id JOIN orders y ON y.product_id = b.product_id
+GROUP BY ALL
+"""
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each two products occur in the same order.
+
+    Deduplication never takes the last line of a product from an order, so the landed
+    lines are read as they are."""
+    return R.products_bought_together(order_lines(spark, folder))

@@ -49,10 +49,11 @@ def register_table(
 
 def _register(spark: SparkSession, db: str, full: str, path: str, partition_cols: Sequence[str]) -> None:
     ensure_database(spark, db)
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {_quote(full)}")
     if spark.catalog.tableExists(full):
-        stored_cols = read_parquet(spark, path).columns
-        table_cols = spark.table(full).columns
-        if table_cols != stored_cols or not _same_path(_location(spark, full), path):
+        # Types too: a partition column that held only NULL at first has none.
+        if spark.table(full).dtypes != read_parquet(spark, path).dtypes or not _same_path(_location(spark, full), path):
             spark.sql(f"DROP TABLE {_quote(full)}")
     if not spark.catalog.tableExists(full):
         spark.catalog.createTable(full, path=path, source="parquet", mergeSchema="true")
@@ -93,3 +94,15 @@ def table_summary(spark: SparkSession, tables: Sequence[tuple[str, str]]):
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def register_view(spark: SparkSession, db: str, name: str, sql: str) -> None:
+    """Make a query readable as ``db.name``, in place of what had the name before."""
+    full = f"{db}.{name}"
+    try:
+        ensure_database(spark, db)
+        if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {_quote(full)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS {sql}")
+    except Exception as err:
+        raise RegistrationError(f"could not register {full}: {err}") from err

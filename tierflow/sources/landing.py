@@ -7,8 +7,8 @@ so parsing stays in whole-stage generated code.  A trailing carriage return is
 removed from every line and a leading byte-order mark from the header.
 
 A data line is *loaded* when it has exactly the header's number of fields,
-*blank* when it is empty, and *quarantined* otherwise (junk, truncated lines and
-``TOTAL ROWS,n`` trailers).  Headers reach their data lines through an equi-join
+*blank* when it is empty, and *quarantined* otherwise (junk, truncated lines, stray
+quotes and ``TOTAL ROWS,n`` trailers).  Headers reach their data lines through an equi-join
 on the file name: adaptive execution broadcasts the header side when it is
 small and splits an oversized file's lines when it is not.
 """
@@ -16,6 +16,8 @@ small and splits an oversized file's lines when it is not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +42,18 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^"(.*)"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+
+
 def fields_of(line: Column) -> Column:
     """CSV fields of a line, unquoted, as an array of strings."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(_raw_fields(line), _unquote)
+
+
+def is_whole(line: Column) -> Column:
+    """Whether a line's fields cover all of it, which a stray quote prevents."""
+    return F.array_join(_raw_fields(line), ",") == line
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = fields_of(F.col("text"))
     kind = (
         F.when(F.col("text") == "", F.lit("blank"))
-        .when(F.col("header").isNotNull() & (F.size(fields) == F.size("header")), F.lit("loaded"))
+        .when((F.size(fields) == F.size("header")) & is_whole(F.col("text")), F.lit("loaded"))
         .otherwise(F.lit("quarantined"))
     )
     return joined.select("file_name", "line_no", "text", "header", fields.alias("fields"), kind.alias("kind"))
@@ -77,18 +88,24 @@ def loaded_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position("header", F.lit(name))
-        return F.when(pos > 0, F.element_at("fields", pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
 
     cols = [F.nullif(field(n), F.lit("")).alias(n) for n in names]
     return loaded.select("file_name", "line_no", *cols)
 
 
+def _converts(layout: Sequence[tuple[str, str]]) -> Column:
+    """Whether every field of a record that is not empty has its declared type."""
+    fails = [F.col(f"`{n}`").isNotNull() & F.col(f"`{n}`").try_cast(t).isNull() for n, t in layout if t != "string"]
+    return ~reduce(or_, fails, F.lit(False))
+
+
 def typed_records(
     lines: DataFrame, layout: Sequence[tuple[str, str]], normalize: bool = True
 ) -> DataFrame:
-    """Loaded lines typed by a declared layout of (header name, type); values
-    that do not convert become NULL.  Names are normalised when asked."""
-    raw = loaded_records(lines, [n for n, _ in layout])
+    """Loaded lines typed by a declared layout of (header name, type), without those
+    that hold a value of another type.  Names are normalised when asked."""
+    raw = loaded_records(lines, [n for n, _ in layout]).where(_converts(layout))
     cols = []
     for name, dtype in layout:
         value = F.col(f"`{name}`")
@@ -98,6 +115,15 @@ def typed_records(
     return raw.select(*cols, F.col("file_name").alias("source_file"), source_dir("file_name").alias("_dir"))
 
 
+def rejected_lines(lines: DataFrame, layout: Sequence[tuple[str, str]]) -> DataFrame:
+    """``file_name, line_no, text, reason`` of the non-blank data lines that :func:`typed_records` leaves out."""
+    misfits = loaded_records(lines, [n for n, _ in layout]).where(~_converts(layout)).select("file_name", "line_no")
+    data = classify_lines(lines).where(F.col("kind") != "blank")
+    broken = data.where(F.col("kind") == "quarantined").withColumn("reason", F.lit("fields"))
+    mistyped = data.join(misfits, ["file_name", "line_no"]).withColumn("reason", F.lit("type"))
+    return broken.unionByName(mistyped).select("file_name", "line_no", "text", "reason")
+
+
 def reconcile(lines: DataFrame) -> DataFrame:
     """Per file: lines after the header, blank, loaded and quarantined lines, and
     the ``TOTAL ROWS,n`` trailer when it is the last non-empty line."""

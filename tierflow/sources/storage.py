@@ -9,6 +9,7 @@ directory gets few, large files.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -21,8 +22,29 @@ class SchemaConflictError(ValueError):
     """An append would store a column under a type other than the stored one."""
 
 
+def recorded_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The table's schema as its writers noted it, in a hidden folder inside the table's.
+
+    With it a table is read without opening the footer of every file first."""
+    try:
+        versions = [StructType.fromJson(json.loads(r.value)) for r in spark.read.text(f"{path}/_schema").collect()]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    return max(versions, key=lambda v: len(v.fields), default=None)
+
+
+def record_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Note the schema after a write that made the table or added columns to it."""
+    version = spark.createDataFrame([(schema.json(),)], "value string")
+    version.coalesce(1).write.mode("append").text(f"{path}/_schema")
+
+
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """Merged schema of the Parquet table at ``path``; ``None`` when nothing is stored."""
+    if (known := recorded_schema(spark, path)) is not None:
+        return known
     try:
         with fast_listing(spark):
             return spark.read.option("mergeSchema", "true").parquet(path).schema
@@ -44,15 +66,24 @@ def schema_conflicts(stored: StructType, incoming: StructType) -> list[str]:
     ]
 
 
-def check_append(spark: SparkSession, df: DataFrame, path: str) -> None:
+def check_append(spark: SparkSession, df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> StructType | None:
     """Reject an append whose column types conflict with what is stored;
-    accept added columns (they read as NULL for earlier rows)."""
-    stored = stored_schema(spark, path)
-    if stored is None:
-        return
-    conflicts = schema_conflicts(stored, df.schema)
-    if conflicts:
-        raise SchemaConflictError("append rejected: " + "; ".join(conflicts))
+    accept added columns (they read as NULL for earlier rows).
+
+    Returns the schema to record after the write, or ``None`` if it is recorded already."""
+    known = recorded_schema(spark, path)
+    stored = known or stored_schema(spark, path)
+    if stored is not None:
+        conflicts = schema_conflicts(stored, df.schema)
+        if conflicts:
+            raise SchemaConflictError("append rejected: " + "; ".join(conflicts))
+    held = {f.name.lower() for f in stored.fields if f.dataType != NullType()} if stored else set()
+    added = [f for f in df.schema.fields if f.name.lower() not in held]
+    if known is not None and not added:
+        return None
+    fields = [f for f in stored.fields if f.name.lower() in held] + added if stored else added
+    keys = [c.lower() for c in partition_cols]
+    return StructType(sorted(fields, key=lambda f: keys.index(f.name.lower()) + 1 if f.name.lower() in keys else 0))
 
 
 def _spread(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
@@ -106,7 +137,7 @@ def append_partitioned(
 ) -> None:
     """Append under ``key=value`` directories after the schema check.  Rows whose
     keys are NULL land in the null partition; none are dropped."""
-    check_append(spark, df, path)
+    schema = check_append(spark, df, path, partition_cols)
     with parallel_writes(spark):
         (
             _spread(df, partition_cols)
@@ -115,6 +146,8 @@ def append_partitioned(
             .partitionBy(*partition_cols)
             .parquet(path)
         )
+    if schema is not None:
+        record_schema(spark, path, schema)
 
 
 def overwrite_partitions(
@@ -126,7 +159,7 @@ def overwrite_partitions(
 ) -> None:
     """Replace exactly the partitions that ``df`` holds rows for; other
     partitions keep their files.  A rerun therefore never appends copies."""
-    check_append(spark, df, path)
+    schema = check_append(spark, df, path, partition_cols)
     with parallel_writes(spark):
         (
             _spread(df, partition_cols)
@@ -136,6 +169,8 @@ def overwrite_partitions(
             .partitionBy(*partition_cols)
             .parquet(path)
         )
+    if schema is not None:
+        record_schema(spark, path, schema)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -181,6 +216,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """A stored layer, partition columns recovered from directory names."""
+    """A stored layer, partition columns recovered from directory names.
+
+    The recorded schema spares opening every file; a table without one has its files'
+    schemas merged."""
     with fast_listing(spark):
+        if (known := recorded_schema(spark, path)) is not None:
+            return spark.read.schema(known).parquet(path)
         return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Tables that the jobs read.
 ORDER_LINES = "order_lines"
@@ -34,3 +35,11 @@ def ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_columns(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SOURCE_COLUMNS)
+
+
+def column_types(columns: DataFrame) -> list[tuple[str, str]]:
+    """(name, type) of every declared column, in position order, columns added later last.
+
+    The declaration holds a row for each column of the export."""
+    order = (F.col("position").asc_nulls_last(), "added_on", "column_name")
+    return [tuple(r) for r in columns.orderBy(*order).select("column_name", "data_type").collect()]
