@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from compare import assert_same_rows, data_dir, duckdb_rows
 
 from tierflow.operators.quality import silver_report
@@ -34,10 +36,11 @@ def test_silver_quality_report_passes_and_catches_duplicates(spark):
     assert report[("snake_case_names", "silver")] == 1
 
 
-def test_approx_window_counts_within_bounds(spark):
+@pytest.mark.parametrize("estimate", [J.approx_customer_window_counts, J.gold_customer_sketch_store])
+def test_approx_window_counts_within_bounds(spark, estimate):
     folder = data_dir("sf0.01")
     exact = {tuple(r[:5]): r[5:] for r in duckdb_rows(folder, P.GOLD_CUSTOMER_SQL)[1]}
-    approx = {tuple(r[:5]): tuple(r[5:]) for r in J.approx_customer_window_counts(spark, folder).collect()}
+    approx = {tuple(r[:5]): tuple(r[5:]) for r in estimate(spark, folder).collect()}
     assert set(exact) == set(approx)
     for key, est in approx.items():
         for e, x in zip(est, exact[key]):

@@ -33,8 +33,8 @@ def approx_distinct_per_day(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
 def daily_order_sketches(silver: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS) -> DataFrame:
     """One HyperLogLog sketch of order ids per (group, order date): the stored,
     mergeable summary that window estimates are built from."""
-    rows = customer_names(silver).select(*keys, "order_id", parse_iso("order_date").alias("d"))
-    return rows.groupBy(*keys, "d").agg(F.hll_sketch_agg("order_id", LG_CONFIG_K).alias("sketch"))
+    rows = customer_names(silver).select(*keys, "order_id", parse_iso("order_date").alias("order_date"))
+    return rows.groupBy(*keys, "order_date").agg(F.hll_sketch_agg("order_id", LG_CONFIG_K).alias("sketch"))
 
 
 def approx_window_counts(
@@ -44,15 +44,24 @@ def approx_window_counts(
     windows: dict[int, str] = CUSTOMER_WINDOWS,
 ) -> DataFrame:
     """Estimated distinct orders per group in each trailing window ending at
-    ``anchor`` and in total, by unioning the per-day sketches of the window."""
-    sketches = daily_order_sketches(silver, keys)
+    ``anchor`` and in total."""
+    return window_estimates(daily_order_sketches(silver, keys), anchor, keys, windows)
+
+
+def window_estimates(
+    sketches: DataFrame,
+    anchor: Column,
+    keys: Sequence[str] = CUSTOMER_KEYS,
+    windows: dict[int, str] = CUSTOMER_WINDOWS,
+) -> DataFrame:
+    """:func:`approx_window_counts` from the per-day sketches alone, by uniting those of each window."""
 
     def window_estimate(cond: Column | None, name: str) -> Column:
         s = F.col("sketch") if cond is None else F.when(cond, F.col("sketch"))
         return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(s, True)), F.lit(0)).cast("long").alias(name)
 
     in_window = [
-        window_estimate(F.col("d").between(F.date_sub(anchor, days), anchor), name)
+        window_estimate(F.col("order_date").between(F.date_sub(anchor, days), anchor), name)
         for days, name in windows.items()
     ]
     return sketches.groupBy(*keys).agg(*in_window, window_estimate(None, CUSTOMER_TOTAL))

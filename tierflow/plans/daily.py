@@ -18,12 +18,13 @@ rebuilds the same partitions, with the same rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.columns import source_dir
+from tierflow.operators.approx import daily_order_sketches
 from tierflow.operators.bronze import PARTITION_COLUMNS, to_bronze
 from tierflow.operators.gold import sales_shipments
 from tierflow.operators.silver import to_silver
@@ -89,6 +90,11 @@ def on_dates(stored: DataFrame, dates: Sequence[dt.date | None]) -> DataFrame:
     return stored.where(wanted | F.col("year").isNull() if len(known) < len(dates) else wanted)
 
 
+def bronze_rows(spark: SparkSession, bronze: str) -> DataFrame:
+    """Stored bronze with its load ids, ``file_path`` naming each row's folder in bronze."""
+    return read_parquet(spark, bronze).withColumn("file_path", source_dir(F.col("_metadata.file_path")))
+
+
 def refresh_silver(spark: SparkSession, bronze: str, silver: str, at: dt.datetime | None = None) -> list[dt.date | None]:
     """Rebuild the order dates that loads touched since silver's last run; returns these dates."""
     journal = Journal(spark, silver)
@@ -96,30 +102,44 @@ def refresh_silver(spark: SparkSession, bronze: str, silver: str, at: dt.datetim
     loads = [e.run for e in Journal(spark, bronze).entries("loaded") if e.run not in taken]
     if not loads:
         return []
-    stored = read_parquet(spark, bronze)
+    stored = bronze_rows(spark, bronze)
     touched = stored.where(F.col(LOAD).isin(loads)).select(F.make_date(*PARTITION_COLUMNS).alias("d")).distinct()
     dates = [r.d for r in touched.collect()]
     at = at or _now()
-    rows = on_dates(stored, dates).withColumn("file_path", source_dir(F.col("_metadata.file_path"))).drop(LOAD)
-    overwrite_partitions(spark, to_silver(rows, run_ts=at), silver, PARTITION_COLUMNS)
+    overwrite_partitions(spark, to_silver(on_dates(stored, dates).drop(LOAD), run_ts=at), silver, PARTITION_COLUMNS)
     journal.write("built", new_run(at), at, loads, dates)
     return dates
 
 
-def refresh_gold_sales(spark: SparkSession, silver: str, sales: str) -> list[dt.date | None]:
-    """Rebuild the shipments of the order dates that silver rebuilt since the last run; returns these dates."""
-    journal = Journal(spark, sales)
+def follow_silver(
+    spark: SparkSession, silver: str, target: str, build: Callable[[DataFrame], DataFrame]
+) -> list[dt.date | None]:
+    """Rebuild a table partitioned by ``order_date`` for the dates that silver rebuilt since
+    the last run; returns these dates.  ``build`` makes the table's rows from silver's."""
+    journal = Journal(spark, target)
     taken = {r[0] for r in journal.read().where("event = 'built'").select(F.explode("items")).collect()}
     builds = [e for e in Journal(spark, silver).entries("built") if e.run not in taken]
     if not builds:
         return []
     dates = list({d for e in builds for d in e.dates})
-    overwrite_partitions(spark, sales_shipments(on_dates(read_parquet(spark, silver), dates)), sales, ["order_date"])
+    overwrite_partitions(spark, build(on_dates(read_parquet(spark, silver), dates)), target, ["order_date"])
     at = _now()
     journal.write("built", new_run(at), at, [e.run for e in builds], dates)
     return dates
 
 
+def refresh_gold_sales(spark: SparkSession, silver: str, sales: str) -> list[dt.date | None]:
+    """Bring the distinct shipments up to date with silver."""
+    return follow_silver(spark, silver, sales, sales_shipments)
+
+
+def refresh_sketches(spark: SparkSession, silver: str, store: str) -> list[dt.date | None]:
+    """Bring the stored summaries of each customer group's orders per day up to date with silver.
+
+    :func:`tierflow.operators.approx.window_estimates` answers from them for any anchor date."""
+    return follow_silver(spark, silver, store, daily_order_sketches)
+
+
 def run_day(
     spark: SparkSession, source: str, paths: LayerPaths, layout: Sequence[tuple[str, str]], register: bool = True
 ) -> list[str]:

@@ -17,12 +17,13 @@ from tierflow.operators import landed as L
 from tierflow.operators import quality as Q
 from tierflow.operators import reports as R
 from tierflow.operators import runs as U
-from tierflow.operators.bronze import PARTITION_COLUMNS, to_bronze
+from tierflow.operators.bronze import PARTITION_COLUMNS
 from tierflow.operators.gold import anchor_of, latest_order_date
 from tierflow.operators.silver import silver_from_landed
 from tierflow.plans import layers as LY
 from tierflow.plans.customer_state import CustomerTable
-from tierflow.plans.daily import land_rows, refresh_silver
+from tierflow.plans.daily import land_rows, refresh_silver, refresh_sketches
+from tierflow.plans.erasure import dormant_customers, erase_customers
 from tierflow.session import run_dir
 from tierflow.sources import landing as LD
 from tierflow.sources.catalog import register_table, table_summary
@@ -33,6 +34,8 @@ from tierflow.sources.tables import column_types, ingest_runs, landing_lines, or
 #: Landing cutoff used by the change reports: rows landed before it form the
 #: earlier build.
 LANDING_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+#: Customers whose last order is older are erased.
+RETAINED_SINCE = dt.date(2020, 1, 1)
 #: Where the rows after the first cutoff are split again into two loads.
 LATER_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 #: Order-date range read by :func:`sales_date_range`.
@@ -140,11 +143,19 @@ def silver_partition_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return Q.silver_partition_checks(read_parquet(spark, paths.silver), read_parquet(spark, paths.bronze))
 
 
+def store_snapshots(spark: SparkSession, silver: DataFrame, path: str, months: list[dt.date] | None = None) -> None:
+    """Store the month-end order counts, one partition for each month end.
+
+    With ``months`` (month ends) only their partitions are built and replaced."""
+    snapshots = R.month_end_snapshots(silver)
+    wanted = snapshots if months is None else snapshots.where(F.col("anchor_date").isin(months))
+    overwrite_partitions(spark, wanted, path, ["anchor_date"])
+
+
 def customer_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Month-end order-count snapshots, one stored partition per anchor month."""
     root = run_dir(spark, "customer_monthly_snapshots")
-    snaps = R.month_end_snapshots(silver_from_landed(order_lines(spark, folder)))
-    overwrite_partitions(spark, snaps, f"{root}/snapshots", ["anchor_date"])
+    store_snapshots(spark, silver_from_landed(order_lines(spark, folder)), f"{root}/snapshots")
     stored = read_parquet(spark, f"{root}/snapshots")
     return stored.select(
         "customer_id", "anchor_date", "orders_30d", "orders_180d", "orders_365d", "orders_to_date"
@@ -210,18 +221,44 @@ def gold_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return customers.read()
 
 
+def gold_customer_sketch_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate customer counts from stored daily summaries, which a later load updates
+    for the order dates that it touches."""
+    paths = _paths(spark, "gold_customer_sketch_store")
+    store = f"{paths.root}/gold/customer_sketches"
+
+    def refresh() -> None:
+        refresh_silver(spark, paths.bronze, paths.silver)
+        refresh_sketches(spark, paths.silver, store)
+
+    _load_in_turn(spark, order_lines(spark, folder), paths, [LANDING_CUTOFF], refresh)
+    sketches = read_parquet(spark, store)
+    return A.window_estimates(sketches, sketches.agg(F.max("order_date")).scalar())
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase customers without an order since the retention date from all four stored tables."""
+    paths = _paths(spark, "customer_erasure")
+    LY.run_layers(spark, order_lines(spark, folder), paths)
+    return erase_customers(spark, paths, dormant_customers(read_parquet(spark, paths.bronze), RETAINED_SINCE))
+
+
 # ---------------------------------------------------------------- quality
 
 
 def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze checks over order lines (source) and their bronze rows."""
-    source = order_lines(spark, folder)
-    return Q.bronze_report(spark, source, to_bronze(source, date_col="order_date"))
+    """The bronze checks over order lines (source) and stored bronze."""
+    paths, source = _paths(spark, "bronze_quality_report"), order_lines(spark, folder)
+    LY.load_bronze(spark, source, paths, register=False)
+    return Q.bronze_report(spark, source, read_parquet(spark, paths.bronze))
 
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver checks: snake-case names, lineage columns, unique key."""
-    return Q.silver_report(spark, silver_from_landed(order_lines(spark, folder)))
+    """The silver checks over stored silver: snake-case names, lineage columns, unique key."""
+    paths = _paths(spark, "silver_quality_report")
+    LY.load_bronze(spark, order_lines(spark, folder), paths, register=False)
+    LY.build_silver(spark, paths, register=False)
+    return Q.silver_report(spark, read_parquet(spark, paths.silver))
 
 
 # ---------------------------------------------------------------- landed rows
@@ -358,11 +395,13 @@ def _landed_before(landed: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def gold_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Gold customer rows that differ between the build before the landing
-    cutoff and the build over all landings."""
+    cutoff and the build over all landings, stored as a table for those who follow it."""
     from tierflow.operators.changes import customer_changes
 
     landed = order_lines(spark, folder)
-    return customer_changes(_landed_before(landed, LANDING_CUTOFF), landed)
+    feed = f"{run_dir(spark, 'gold_customer_changes')}/changes"
+    customer_changes(_landed_before(landed, LANDING_CUTOFF), landed).write.parquet(feed)
+    return read_parquet(spark, feed)
 
 
 def gold_sales_late_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,10 +426,10 @@ def silver_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
 
     landed = order_lines(spark, folder)
     paths = _paths(spark, "silver_merge_changes")
-    old = _landed_before(landed, LANDING_CUTOFF)
     batch = landed.where(F.col("landed_at") >= F.lit(LANDING_CUTOFF))
-    LY.load_bronze(spark, old, paths, register=False)
-    LY.build_silver(spark, paths, register=False)
+    now = dt.datetime.now(dt.timezone.utc)
+    land_rows(spark, _landed_before(landed, LANDING_CUTOFF), paths.bronze, new_run(now), now)
+    refresh_silver(spark, paths.bronze, paths.silver)
     return merge_into_silver(spark, batch, paths)
 
 

@@ -5,7 +5,7 @@ previous one stored and registering its tables in the catalog.
 * Silver and gold sales are rebuilt from their whole input and written with
   dynamic partition overwrite, so a rerun (or a retry after a failure) replaces
   the partitions it rebuilt instead of appending copies.
-* Gold customer is a snapshot, overwritten whole.
+* Gold customer is a snapshot: each build is a new version, published when it is complete.
 
 A failing step raises, which stops the steps after it.
 """
@@ -37,6 +37,7 @@ from tierflow.sources.storage import (
     overwrite_partitions,
     overwrite_table,
     read_parquet,
+    read_snapshot,
 )
 
 BRONZE_COLUMNS = [*EXPORT_COLUMNS, *LINEAGE_COLUMNS, *PARTITION_COLUMNS]
@@ -121,9 +122,9 @@ def build_gold_customer(
     """Per-customer order counts, overwritten whole.  The anchor defaults to the
     newest date among silver's partition values (no data columns are read)."""
     a = anchor if anchor is not None else anchor_of(latest_partition_date(silver))
-    overwrite_table(customer_order_counts(silver, a), paths.gold_customer)
+    version = overwrite_table(customer_order_counts(silver, a), paths.gold_customer)
     if register:
-        register_table(spark, "gold", "customer", paths.gold_customer)
+        register_table(spark, "gold", "customer", version)
 
 
 def build_gold(spark: SparkSession, paths: LayerPaths, register: bool = True) -> None:
@@ -159,4 +160,4 @@ def stored_gold_sales(spark: SparkSession, paths: LayerPaths) -> DataFrame:
 
 
 def stored_gold_customer(spark: SparkSession, paths: LayerPaths) -> DataFrame:
-    return read_parquet(spark, paths.gold_customer).select(*GOLD_CUSTOMER_COLUMNS)
+    return read_snapshot(spark, paths.gold_customer).select(*GOLD_CUSTOMER_COLUMNS)

@@ -9,14 +9,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.dates import utc_date
+from tierflow.functions.dates import parse_iso, utc_date
 from tierflow.operators.bronze import PARTITION_COLUMNS
 from tierflow.operators.changes import null_safe_on
 from tierflow.operators.gold import sales_shipments
 from tierflow.operators.silver import DEDUP_KEYS, to_silver
 from tierflow.plans import layers as LY
+from tierflow.plans.daily import LOAD, bronze_rows, land_rows
 from tierflow.session import shared_dir
 from tierflow.sources.catalog import register_table
+from tierflow.sources.journal import Journal, new_run
 from tierflow.sources.storage import overwrite_partitions, parallel_writes, read_parquet
 
 
@@ -151,12 +153,18 @@ def _partitions_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
 def merge_into_silver(
     spark: SparkSession, batch: DataFrame, paths: LY.LayerPaths, run_ts: dt.datetime | None = None
 ) -> DataFrame:
-    """Land ``batch`` in bronze, then merge its silver rows into stored silver
-    (see :func:`merge_silver_rows`); returns the inserted and updated keys."""
+    """Land ``batch`` in bronze as a load of its own, then merge that load's silver rows into
+    stored silver (see :func:`merge_silver_rows`); returns the inserted and updated keys.
+
+    Silver's journal notes the load and the dates it changed, so that gold follows them."""
     ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    LY.load_bronze(spark, batch, paths, run_ts=ts, register=False)
-    landed_now = LY.read_bronze(spark, paths).where(F.col("execution_datetime") == F.lit(ts).cast("timestamp"))
-    return merge_silver_rows(spark, to_silver(landed_now, run_ts=ts), paths.silver)
+    load = new_run(ts)
+    land_rows(spark, batch, paths.bronze, load, ts)
+    landed_now = bronze_rows(spark, paths.bronze).where(F.col(LOAD) == load).drop(LOAD)
+    changed = merge_silver_rows(spark, to_silver(landed_now, run_ts=ts), paths.silver)
+    dates = [r.d for r in changed.select(parse_iso("order_date").alias("d")).distinct().collect()]
+    Journal(spark, paths.silver).write("built", load, ts, [load], dates)
+    return changed
 
 
 def load_pending_files(

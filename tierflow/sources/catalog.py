@@ -53,7 +53,11 @@ def _register(spark: SparkSession, db: str, full: str, path: str, partition_cols
         spark.sql(f"DROP VIEW {_quote(full)}")
     if spark.catalog.tableExists(full):
         # Types too: a partition column that held only NULL at first has none.
-        if spark.table(full).dtypes != read_parquet(spark, path).dtypes or not _same_path(_location(spark, full), path):
+        same = spark.table(full).dtypes == read_parquet(spark, path).dtypes
+        if same and not partition_cols and not _same_path(_location(spark, full), path):
+            # A new version of a snapshot: readers see the old files or the new ones.
+            spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION '{path}'")
+        elif not same or not _same_path(_location(spark, full), path):
             spark.sql(f"DROP TABLE {_quote(full)}")
     if not spark.catalog.tableExists(full):
         spark.catalog.createTable(full, path=path, source="parquet", mergeSchema="true")

@@ -9,6 +9,7 @@ directory gets few, large files.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NullType, StructType
 from pyspark.errors import AnalysisException
 
+from tierflow.sources.journal import Journal, new_run
+
 
 class SchemaConflictError(ValueError):
     """An append would store a column under a type other than the stored one."""
@@ -173,9 +176,22 @@ def overwrite_partitions(
         record_schema(spark, path, schema)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned table (a snapshot such as gold customer)."""
-    _spread(df, []).write.mode("overwrite").parquet(path)
+def overwrite_table(df: DataFrame, path: str) -> str:
+    """Replace a whole unpartitioned table (a snapshot such as gold customer).
+
+    The new version is written into a folder of its own and then published by one entry in
+    the table's journal, so a write that fails leaves readers the version before it.
+    Returns the version's folder; older versions stay where they are."""
+    at = dt.datetime.now(dt.timezone.utc)
+    run = new_run(at)
+    _spread(df, []).write.parquet(f"{path}/{run}")
+    Journal(df.sparkSession, path).write("published", run, at)
+    return f"{path}/{run}"
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The last published version of a table that :func:`overwrite_table` wrote."""
+    return spark.read.parquet(f"{path}/{Journal(spark, path).entries('published')[-1].run}")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

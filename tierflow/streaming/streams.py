@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.functions.columns import source_dir
-from tierflow.functions.dates import parse_iso
+from tierflow.functions.dates import parse_day_first, parse_iso
 from tierflow.operators.bronze import PARTITION_COLUMNS, add_date_parts
 from tierflow.operators.gold import anchor_of, customer_order_counts, latest_partition_date
 from tierflow.operators.landed import late_rows
@@ -111,23 +111,20 @@ def start_daily_counts(
     stream: DataFrame, silver_path: str, counts_path: str, checkpoint: str
 ) -> StreamingQuery:
     """Keep per-order-date counts current: merge the batch into silver, then
-    recompute the months the batch touched from silver and replace only those
-    month partitions of the counts table."""
+    recompute the batch's months from silver and replace only those month
+    partitions of the counts table.
+
+    The months are the batch's own, whatever the merge changed: a batch replayed after a
+    stop between merge and counts finds silver merged already, but its counts missing."""
     spark = stream.sparkSession
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        changed = merge_silver_rows(spark, _silver_batch(batch), silver_path)
-        months = (
-            changed.select(parse_iso("order_date").alias("d"))
-            .where(F.col("d").isNotNull())
-            .select(F.year("d").alias("year"), F.month("d").alias("month"))
-            .distinct()
-        )
-        silver = read_parquet(spark, silver_path)
-        # The month list is bounded by the calendar, so it is broadcast and the
-        # scan is pruned to the months' year/month partitions.
-        in_months = silver.join(F.broadcast(months), ["year", "month"], "left_semi")
-        fresh = daily_counts(in_months).checkpoint()
+        merge_silver_rows(spark, _silver_batch(batch), silver_path)
+        day = parse_day_first("order_date")
+        # Bounded by the calendar, and a filter on partition columns alone.
+        months = [r.m for r in batch.select((F.year(day) * 100 + F.month(day)).alias("m")).distinct().collect()]
+        silver = read_parquet(spark, silver_path).where((F.col("year") * 100 + F.col("month")).isin(months))
+        fresh = daily_counts(silver).checkpoint()
         overwrite_partitions(spark, fresh, counts_path, ["year", "month"])
 
     return (
