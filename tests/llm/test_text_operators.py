@@ -105,6 +105,23 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert got[7][0] is None
 
 
+def test_repeated_lines_match_brute_force_at_every_length(spark):
+    rng = random.Random(11)
+    lines = [" ".join(rng.choice(["alpha", "beta", "gamma", "x"]) for _ in range(rng.randint(0, 8))) for _ in range(400)]
+    rows = [(i // 8, lines[i : i + 8]) for i in range(0, len(lines), 8)]
+    near = lambda x: len(x.split()) >= line_dedup.MIN_WORDS_ALIKE and len(x) >= line_dedup.MIN_CHARACTERS_ALIKE
+    seen, expected = [], {}
+    for doc, own in rows:
+        for x in own:
+            gone = bool(x) and any(x == y or (near(x) and near(y) and line_dedup.one_word_apart(x, y)) for y in seen)
+            expected.setdefault(doc, []).extend([] if gone else [x])
+            seen.append(x)
+    frame = spark.createDataFrame([(d, "\n".join(own)) for d, own in rows], "doc_id long, text string").withColumn("_gone", F.lit("kept"))
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert {d: r.text for d, r in got.items()} == {d: "\n".join(x) for d, x in expected.items()}
+    assert {r["_gone"] for r in got.values()} == {"kept"}
+
+
 def test_short_and_unspaced_repeated_lines_go(spark):
     rows = [(1, "Menu\n\nread more of our news\n版权所有未经许可不得转载本站内容\na b c d e"), (2, "menu\n\nread more of their news\n版权所有未经许可不得转载本网内容\na b c d f"), (3, "版权所有未经许可不得转载本站内容\n新内容")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -168,10 +168,12 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_words_a
     first = F.min(F.struct("doc_id", "place")).alias("first")
     distinct = scratch.store(lines.groupBy("line").agg(first, F.first("halves").alias("halves")))
 
-    halves = distinct.select("line", "first", F.explode(F.array_distinct("halves")).alias("half"))
+    # Only hashes move here, and the shared halves are stored by themselves before the rest moves.
+    halves = distinct.select("line", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    candidates = halves.join(shared, "half", "left_semi").groupBy("line").agg(F.first("first").alias("first"))
-    near = scratch.store(_texts_of(documents, scratch.store(candidates.select("line", "first.*"))))
+    candidates = halves.join(scratch.store(shared), "half", "left_semi").select("line").distinct()
+    places = distinct.select("line", "first.*").join(candidates, "line", "left_semi")
+    near = scratch.store(_texts_of(documents, scratch.store(places)))
 
     keys = scratch.store(_variant_keys(near))
     earliest = lambda kinds: F.min(F.when(F.col("kind").isin(kinds), F.struct("first", "line")))
@@ -214,11 +216,12 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_wo
     ``lines_dropped`` is replaced. Rows that share a ``doc_id`` count as copies of one
     document: their lines at the same places stay or go together.
     """
-    gone = repeated_lines(documents, min_words, min_words_alike).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
+    mark = max(documents.columns, key=len) + "_gone"  # longer than any column, so no column has this name
+    gone = repeated_lines(documents, min_words, min_words_alike).groupBy("doc_id").agg(F.collect_set("place").alias(mark))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(F.col(mark), i))
     return (
         documents.join(gone, "doc_id", "left")
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
+        .withColumn("text", F.when(F.col(mark).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("lines_dropped", F.coalesce(F.size(mark), F.lit(0)).cast("long"))
         .select(*[c for c in documents.columns if c != "lines_dropped"], "lines_dropped")
     )
