@@ -37,8 +37,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     A document that loses all its words is a copy and goes; one that never had words stays.
     """
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    rest = line_dedup.drop_repeated_lines(docs.withColumn("_wordless", wordless))
-    return rest.where(F.col("_wordless") | ~wordless).select(docs.columns)
+    mark = max(docs.columns, key=len) + "_wordless"  # longer than any column, so no column has this name
+    rest = line_dedup.drop_repeated_lines(docs.withColumn(mark, wordless))
+    return rest.where(F.col(mark) | ~wordless).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
