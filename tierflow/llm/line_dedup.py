@@ -184,7 +184,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_words_a
     )
     match = F.when(F.col("kind") == 0, F.col("replaced")).when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("longer"))
     found = (
-        keys.join(groups.drop("a", "b"), "key")
+        keys.join(scratch.store(groups.drop("a", "b")), "key")
         .select("line", "first", match.alias("match"))
         .where("match is not null and match.first < first")
         .groupBy("line")
@@ -203,7 +203,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, min_words_a
         .where(verified("words", "other"))
         .select("line", F.lit(True).alias("alike"))
     )
-    verdicts = distinct.select("line", "first").join(alike, "line", "left")
+    verdicts = distinct.select("line", "first").join(scratch.store(alike), "line", "left")
     gone = F.col("alike").isNotNull() | (F.struct("doc_id", "place") != F.col("first"))
     return lines.select("doc_id", "place", "line").join(verdicts, "line").where(gone).select("doc_id", "place")
 
