@@ -82,9 +82,10 @@ def heavy_hitters(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of all rows, with their line counts.
 
     Counting per customer is one partially-aggregated shuffle (a hot customer
-    arrives as one row per map task); the total is a scalar subquery."""
-    total = silver.agg(F.count(F.lit(1)).alias("t")).scalar()
+    arrives as one row per map task); the total adds up these counts, so the rows are
+    read and deduplicated once."""
     per = silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = per.agg(F.sum("approx_lines")).scalar()
     return per.where(F.col("approx_lines") >= F.lit(share) * total).select(
         "customer_id", "approx_lines", (F.col("approx_lines") / total).alias("share")
     )

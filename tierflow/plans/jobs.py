@@ -18,7 +18,7 @@ from tierflow.operators import quality as Q
 from tierflow.operators import reports as R
 from tierflow.operators import runs as U
 from tierflow.operators.bronze import PARTITION_COLUMNS
-from tierflow.operators.gold import anchor_of, latest_order_date
+from tierflow.operators.gold import SALES_COLUMNS, anchor_of, latest_order_date
 from tierflow.operators.silver import silver_from_landed
 from tierflow.plans import layers as LY
 from tierflow.plans.customer_state import CustomerTable
@@ -83,13 +83,19 @@ def gold_customer(spark: SparkSession, folder: str) -> DataFrame:
     return LY.stored_gold_customer(spark, paths)
 
 
+def _gold_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of silver that the gold tables need, kept in the shared folder for both."""
+    columns = dict.fromkeys([*SALES_COLUMNS, "customer_id", "customer_name", "segment", "country"])
+    return silver_from_landed(order_lines(spark, folder)).select(*columns).checkpoint()
+
+
 def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Gold sales, the anchor and gold customer from one silver snapshot.
 
     Silver is checkpointed once into the shared folder, which fixes its content
     for both tables and cuts the lineage the two writes would otherwise rerun."""
     paths = _paths(spark, "gold_layer")
-    silver = silver_from_landed(order_lines(spark, folder)).checkpoint()
+    silver = _gold_source(spark, folder)
     LY.build_gold_sales(spark, silver, paths)
     LY.build_gold_customer(spark, silver, paths, anchor=anchor_of(latest_order_date(silver)))
     return LY.stored_gold_customer(spark, paths)
@@ -115,8 +121,7 @@ def catalog_register_layers(spark: SparkSession, folder: str) -> DataFrame:
 def gold_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Both gold tables as headed CSV; returns the customer CSV read back."""
     paths = _paths(spark, "gold_csv_export")
-    landed = order_lines(spark, folder)
-    silver = silver_from_landed(landed).checkpoint()
+    silver = _gold_source(spark, folder)
     LY.build_gold_sales(spark, silver, paths, register=False)
     LY.build_gold_customer(spark, silver, paths, anchor=anchor_of(latest_order_date(silver)), register=False)
     customer = LY.stored_gold_customer(spark, paths)
@@ -414,7 +419,7 @@ def gold_sales_late_partitions(spark: SparkSession, folder: str) -> DataFrame:
     old = _landed_before(landed, LANDING_CUTOFF)
     paths = _paths(spark, "gold_sales_late_partitions")
     LY.build_gold_sales(spark, silver_from_landed(old), paths, register=False)
-    changes = sales_partition_changes(old, landed)
+    changes = sales_partition_changes(old, landed).checkpoint()
     rewrite_changed_sales(spark, silver_from_landed(landed), changes, paths)
     return changes
 
