@@ -9,6 +9,7 @@ monotone queue gives in constant time.
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -23,15 +24,25 @@ from tierflow.llm.words import slices
 LENGTH = 2048
 STRETCH = 96 * LENGTH
 SENTENCE_CUT, INNER_CUT, WINDOW = 2, 12, 8
-REMEMBERED = 100_000
+REMEMBERED = 500_000
 LEARN_AT_ONCE = 4096
+# Letters and other signs whose kind and lower case are the same in every version of Unicode, and which never combine:
+# Latin, Cyrillic, Japanese, Chinese and Korean letters; common punctuation.
+LETTERS = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0400-\u0481\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+SIGNS = "!-/:-@\\[-`{-~\u00a1-\u00a9\u00ab\u00ac\u00ae-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u00d7\u00f7\u2010-\u2027\u3001-\u3003\u3008-\u3011\uff01-\uff0f\uff1a-\uff20"
+UNFAMILIAR = re.compile(f"[^ \t\n\r0-9{LETTERS}{SIGNS}]")
+PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[{SIGNS}]+ ?|\n")
+AT_SPACES = re.compile(r"\n|[^ \n]+ ?")
+SENTENCE_ENDS = (". ", "! ", "? ", "\u3002", "\u3002 ", "\n")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class PieceEncoder:
-    """Token ids and sentence ends of texts, for tokenizers that drop white space.
+    """Token ids and sentence ends of texts, for tokenizers that lower-case, part words from punctuation and drop white space.
 
-    Text is cut at spaces; each new part is encoded once and its ids are looked up from then on.
+    Text is lower-cased and cut into words, digits and punctuation, as such a tokenizer does
+    itself; each new piece is encoded once and its ids are looked up from then on. A text with
+    characters outside ``LETTERS`` and ``SIGNS``, or with what may be a special token, is cut at spaces only.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -41,21 +52,22 @@ class PieceEncoder:
         self.starts, self.sizes, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
 
     def _learn(self, parts: list[str]) -> None:
-        encoded = [
-            x.ids
-            for at in range(0, len(parts), LEARN_AT_ONCE)
-            for x in self.tokenizer.encode_batch_fast(parts[at : at + LEARN_AT_ONCE], add_special_tokens=False)
-        ]
+        ids, sizes = [], []
+        for at in range(0, len(parts), LEARN_AT_ONCE):
+            for x in self.tokenizer.encode_batch_fast(parts[at : at + LEARN_AT_ONCE], add_special_tokens=False):
+                own = x.ids
+                ids += own
+                sizes.append(len(own))
         self.number.update(zip(parts, range(len(self.number), len(self.number) + len(parts)), strict=True))
-        sizes = np.array([len(x) for x in encoded], np.int64)
+        sizes = np.array(sizes, np.int64)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array([i for x in encoded for i in x], np.int32)])
-        self.ends = np.concatenate([self.ends, np.array([x == "\n" or x.endswith((".", "!", "?", "。")) for x in parts], bool)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
+        self.ends = np.concatenate([self.ends, np.array([x.endswith(SENTENCE_ENDS) for x in parts], bool)])
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text, and the numbers of ids before each sentence end."""
-        cut = [(text or "").replace("\n", " \n ").split(" ") for text in texts]
+        cut = [AT_SPACES.findall(x) if "<|" in x or UNFAMILIAR.search(x) else PIECE.findall(x.lower()) for x in (text or "" for text in texts)]
         if len(self.number) > REMEMBERED:
             self.__init__(self.tokenizer)
         if new := set().union(*cut).difference(self.number):
@@ -65,7 +77,7 @@ class PieceEncoder:
             at = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
             sizes = self.sizes[at]
             reached = np.cumsum(sizes)
-            ids = self.ids[np.repeat(self.starts[at] - reached + sizes, sizes) + np.arange(reached[-1])]
+            ids = self.ids[np.repeat(self.starts[at] - reached + sizes, sizes) + np.arange(sizes.sum())]
             out.append((ids, np.unique(reached[self.ends[at]])))
         return out
 
