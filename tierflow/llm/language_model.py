@@ -1,16 +1,19 @@
-"""Language-model scores of whole texts: word runs over a hashed maximum-entropy model of word classes.
+"""Language-model scores of whole texts: a hashed maximum-entropy model with a class-factored softmax.
 
-The counts of all runs of two and three words tell how likely a word is after the words
-before it. Where a run is rare, the estimate leans on the shorter run, and in the end on
-the probability of the word's class times that of the word within its class. Classes group words by their last letters, which carry grammar and
-language. The class is predicted by a softmax over hashed features: the word before, the
-classes of the two words before (an n-gram) and those one and two further back (skips).
-Each task trains on the texts it holds and the tasks' weights are averaged.
+A word's probability is that of its class after the words before it, times that of its
+shelf within the class after the same words, times its frequency on the shelf. Classes
+group words by their last letters, which carry grammar and language; shelves part a class
+by a hash of the word, so that a frequent word mostly has its shelf to itself. Class and
+shelf are each predicted by a softmax over hashed features: the word before, the classes of
+the two words before (an n-gram) and those one and two further back (skips). Each task
+trains on the texts it holds and the tasks' weights are averaged. Where the corpus holds
+the run of two or three words that a word ends, its counts refine the estimate.
 
 Words are counted over the whole corpus. Texts are kept as blocks of word numbers with a
 sorted dictionary each; dictionaries are cut by hash range, summed range by range, and the
 totals go back to the blocks. Runs are counted in the same way, so what is learnt about
-context grows with the corpus. No table of all words or runs is ever held in one place.
+context grows with the corpus, as do the weights. No table of all words or runs is ever
+held in one place.
 """
 
 from __future__ import annotations
@@ -19,26 +22,32 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.scratch import Scratch
-from tierflow.llm.words import mix, slices, words_of
+from tierflow.llm.words import BASE, mix, slices, words_of
 
-CLASSES = 64
-ROW_BITS = 14
+CLASSES = 32
+SHELVES = 16
 BLOCK_BYTES = 2 << 20
 RANGE_WORDS = 400_000
 RANGE_RUNS = 1_000_000
 PRIOR = (1000.0, 30.0)
-BATCH = 4096
+BATCH = 8192
 END = np.uint64(0x5DEECE66D1234567)
 END_CLASS = 0
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
 
 
-def _encode(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+def cells(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The class and shelf of each word as one number, ``class * SHELVES + shelf``."""
+    return classes.astype(np.int64) * SHELVES + (mix(words ^ END) % np.uint64(SHELVES)).astype(np.int64)
+
+
+def _encode(batch: pa.RecordBatch) -> dict[str, bytes | int]:
     """Words of one block: numbers into its sorted dictionary, ending each text with ``END``."""
     hashes, classes, sizes = [], [], []
     for part in slices(batch, "text"):
@@ -54,8 +63,9 @@ def _encode(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     learnt = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), sizes)
     dictionary, first, words = np.unique(hashes, return_index=True, return_inverse=True)
     return {
-        "sizes": sizes, "words": words.astype(np.uint32), "dictionary": dictionary,
-        "classes": classes[first], "counts": np.bincount(words[learnt], minlength=len(dictionary)).astype(np.uint32),
+        "sizes": sizes.tobytes(), "words": _bytes_of(words.astype(np.uint32)), "dictionary": dictionary.tobytes(),
+        "classes": classes[first].tobytes(), "counts": np.bincount(words[learnt], minlength=len(dictionary)).astype(np.uint32).tobytes(),
+        "tokens": len(words),
     }
 
 
@@ -66,13 +76,13 @@ def encode_corpus(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", BLOCK_BYTES):
                 block = _encode(part)
-                row = {k: [v.tobytes()] for k, v in block.items()}
+                row = {k: [v] for k, v in block.items()}
                 row |= {"doc_ids": [part.column("doc_id").to_pylist()], "learn": [part.column("learn").to_pylist()]}
                 yield pa.RecordBatch.from_pydict(row, pa.schema(
-                    {k: pa.binary() for k in block} | {"doc_ids": pa.list_(pa.int64()), "learn": pa.list_(pa.bool_())}
+                    {k: pa.int64() if k == "tokens" else pa.binary() for k in block} | {"doc_ids": pa.list_(pa.int64()), "learn": pa.list_(pa.bool_())}
                 ))
 
-    kind = "sizes binary, words binary, dictionary binary, classes binary, counts binary, doc_ids array<long>, learn array<boolean>"
+    kind = "sizes binary, words binary, dictionary binary, classes binary, counts binary, tokens long, doc_ids array<long>, learn array<boolean>"
     return documents.mapInArrow(encode, kind).withColumn("block", F.monotonically_increasing_id())
 
 
@@ -80,7 +90,7 @@ def count_words(corpus: DataFrame, ranges: int) -> DataFrame:
     """For each block and hash range the corpus counts of the block's words, in the order of its dictionary.
 
     Each range also gives one row without a block: ``totals`` holds the learnt tokens of
-    each class, then the distinct words.
+    each shelf of each class, then its distinct words.
     """
     width = (1 << 64) // ranges + 1
 
@@ -103,9 +113,9 @@ def count_words(corpus: DataFrame, ranges: int) -> DataFrame:
         classes = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8)
         words, first, at = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
         sums = np.bincount(at, counts, len(words))
-        kinds = classes[first]
-        known = np.bincount(kinds, sums > 0, CLASSES)
-        totals = np.concatenate([np.bincount(kinds, sums, CLASSES), known]).astype(np.int64)
+        own = cells(words, classes[first])
+        known = np.bincount(own, sums > 0, CLASSES * SHELVES)
+        totals = np.concatenate([np.bincount(own, sums, CLASSES * SHELVES), known]).astype(np.int64)
         cuts = np.cumsum([len(x) for x in parts])[:-1]
         return pa.table({
             "range": pa.array([table["range"][0].as_py()] * (len(parts) + 1), pa.int32()),
@@ -119,12 +129,12 @@ def count_words(corpus: DataFrame, ranges: int) -> DataFrame:
 
 
 def _bytes_of(values: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all their second ones and so on, which compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Numbers as all their first bytes, then all their second ones and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def _numbers(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
 
 
 def _look_back(sizes: np.ndarray) -> Callable[..., np.ndarray]:
@@ -133,24 +143,29 @@ def _look_back(sizes: np.ndarray) -> Callable[..., np.ndarray]:
     return lambda values, k, start=0: np.where(place >= k, np.concatenate([np.zeros(k, values.dtype), values[:-k]])[: len(values)], values.dtype.type(start))
 
 
-def word_runs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def run_bits(tokens: int) -> int:
+    """Bits of a run's hash: enough that about one run in 4,000 shares its hash, in a corpus of any size."""
+    return min(63, (2 * tokens).bit_length() + 12)
+
+
+def word_runs(words: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
     """Hashes of the two words that end with each token, then of the three; zeros stand before a text."""
     back = _look_back(sizes)
     two = mix(words + mix(back(words, 1) + np.uint64(1)))
-    return np.concatenate([two, mix(two + mix(back(words, 2) + np.uint64(2)))])
+    return np.concatenate([two, mix(two + mix(back(words, 2) + np.uint64(2)))]) >> np.uint64(64 - bits)
 
 
-def count_runs(corpus: DataFrame, ranges: int) -> DataFrame:
+def count_runs(corpus: DataFrame, ranges: int, bits: int) -> DataFrame:
     """For each block and hash range the corpus counts of the block's distinct runs, in the order of their hashes."""
-    width = (1 << 64) // ranges + 1
+    width = (1 << bits) // ranges + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.array([min(i * width, 2**64 - 1) for i in range(ranges)], np.uint64)
+        edges = np.array([i * width for i in range(ranges)], np.uint64)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 words, _, sizes = _tokens(row)
-                runs, at = np.unique(word_runs(words, sizes), return_inverse=True)
+                runs, at = np.unique(word_runs(words, sizes, bits), return_inverse=True)
                 learnt = np.tile(np.repeat(np.array(row["learn"], bool), sizes), 2)
                 counts = np.bincount(at[learnt], minlength=len(runs)).astype(np.uint32)
                 cuts = np.append(np.searchsorted(runs, edges), len(runs))
@@ -173,36 +188,48 @@ def count_runs(corpus: DataFrame, ranges: int) -> DataFrame:
     return pieces.groupBy("range").applyInArrow(total, "range int, block long, counts binary")
 
 
-def feature_rows(words: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Four weight rows for each token, from the up to three words before it in its text."""
+def row_bits(tokens: int) -> int:
+    """Weight rows, as a power of two: they grow with the fourth root of the corpus, 16,384 for 20 million tokens."""
+    return 8 + tokens.bit_length() // 4
+
+
+def features(words: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Four hashed features of each token, from the up to three words before it in its text."""
     back = _look_back(sizes)
     one, two, three = (back(classes.astype(np.uint64), k) for k in (1, 2, 3))
     keys = (back(words, 1), one * np.uint64(64) + two + np.uint64(1 << 20), one * np.uint64(64) + three + np.uint64(2 << 20), two * np.uint64(64) + three + np.uint64(3 << 20))
-    return np.stack([(mix(k) >> np.uint64(64 - ROW_BITS)).astype(np.uint16) for k in keys], 1)
+    return np.stack([mix(k) for k in keys], 1)
+
 
+def weight_rows(hashed: np.ndarray, classes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each token's features for predicting its class, and those for its shelf once the class is known."""
+    within = (hashed + classes.astype(np.uint64)[:, None]) * np.uint64(BASE)
+    return tuple((x >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int32) for x in (hashed, within))
 
-def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log-probabilities of all classes for some tokens."""
-    logits = weights[rows[:, 0]]
-    for k in range(1, rows.shape[1]):
+
+def class_odds(weights: np.ndarray, rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Log-probabilities of all classes (or shelves) for some tokens; without any weights they follow ``usual``."""
+    logits = usual.copy()
+    for k in range(rows.shape[1]):
         logits += weights[rows[:, k]]
     logits -= logits.max(1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
 class Trainer:
-    """Stochastic gradient steps on the class softmax, each weight with its own step size."""
+    """Stochastic gradient steps on one softmax, each weight with its own step size."""
 
-    def __init__(self, rate: float = 0.15) -> None:
+    def __init__(self, bits: int, outcomes: int, rate: float = 0.04) -> None:
         self.rate = rate
-        self.weights = np.zeros((1 << ROW_BITS, CLASSES), np.float32)
+        self.weights = np.zeros((1 << bits, outcomes), np.float32)
         self.past = np.full_like(self.weights, 1e-2)
-        self.seen = np.zeros(1 << ROW_BITS, np.int64)
+        self.seen = np.zeros(1 << bits, np.int64)
 
-    def learn(self, rows: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, rows: np.ndarray, classes: np.ndarray, usual: np.ndarray, kinds: np.ndarray) -> None:
+        """Learn the outcomes ``classes``, which come as often as ``usual`` says in the row that ``kinds`` names."""
         for at in range(0, len(rows), BATCH):
             own, right = rows[at : at + BATCH], classes[at : at + BATCH]
-            error = np.exp(class_odds(self.weights, own))
+            error = np.exp(class_odds(self.weights, own, usual[kinds[at : at + BATCH]]))
             error[np.arange(len(own)), right] -= 1
             for k in range(own.shape[1]):
                 order = np.argsort(own[:, k], kind="stable")
@@ -215,46 +242,64 @@ class Trainer:
 
 
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    numbers = np.frombuffer(row["words"], np.uint32)
+    numbers = _numbers(row["words"], np.uint32)
     words, classes = np.frombuffer(row["dictionary"], np.uint64)[numbers], np.frombuffer(row["classes"], np.uint8)[numbers]
     return words, classes, np.frombuffer(row["sizes"], np.int64)
 
 
-def train(corpus: DataFrame, parts: int = 16) -> np.ndarray:
-    """One pass of gradient steps over all learnt texts; weights are averaged by how often each task used them."""
+def usual_odds(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of how often each class comes (one row), and each shelf within each class."""
+    counts = (totals.sum(0) + 1.0).reshape(CLASSES, SHELVES)
+    return np.log(counts.sum(1, keepdims=True).T).astype(np.float32), np.log(counts).astype(np.float32)
+
+
+def outcomes(words: np.ndarray, classes: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+    """What each softmax is to predict for each token, with the row of its usual odds."""
+    return (classes, np.zeros(len(classes), np.int64)), (cells(words, classes) % SHELVES, classes)
+
+
+def train(corpus: DataFrame, totals: np.ndarray, bits: int, parts: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """One pass of gradient steps over all learnt texts; weights are averaged by how often each task used them.
+
+    Returns the weights of the class softmax, then those of the shelf softmax.
+    """
+    size, usual = (1 << bits) // parts, usual_odds(totals)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer()
+        trainers = Trainer(bits, CLASSES), Trainer(bits, SHELVES)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 words, classes, sizes = _tokens(row)
                 learnt = np.repeat(np.array(row["learn"], bool), sizes)
-                trainer.learn(feature_rows(words, classes, sizes)[learnt], classes[learnt])
-        if trainer.seen.any():
-            scaled = (trainer.weights * trainer.seen[:, None]).astype(np.float32)
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(range(parts), pa.int32()),
-                "scaled": [x.tobytes() for x in np.split(scaled, parts)], "seen": [x.tobytes() for x in np.split(trainer.seen, parts)],
-            })
+                rows = weight_rows(features(words, classes, sizes)[learnt], classes[learnt], bits)
+                for trainer, own, often, (right, kinds) in zip(trainers, rows, usual, outcomes(words[learnt], classes[learnt]), strict=True):
+                    trainer.learn(own, right, often, kinds)
+        for k, trainer in enumerate(trainers):
+            if trainer.seen.any():
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(range(k * parts, (k + 1) * parts), pa.int32()),
+                    "weights": [_bytes_of(x.astype(np.float16).reshape(-1)) for x in np.split(trainer.weights, parts)],
+                    "seen": [_bytes_of(x) for x in np.split(trainer.seen, parts)],
+                })
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for part, scaled, seen in zip(*(batch.column(c).to_pylist() for c in ("part", "scaled", "seen")), strict=True):
-                held = sums.setdefault(part, [np.zeros(len(scaled) // 4), np.zeros(len(seen) // 8)])
-                held[0] += np.frombuffer(scaled, np.float32)
-                held[1] += np.frombuffer(seen, np.int64)
+            for part, weights, seen in zip(*(batch.column(c).to_pylist() for c in ("part", "weights", "seen")), strict=True):
+                held = sums.setdefault(part, [np.zeros((size, CLASSES if part < parts else SHELVES)), np.zeros((size, 1))])
+                times = _numbers(seen, np.int64)[:, None]
+                held[0] += _numbers(weights, np.float16).reshape(size, -1) * times.astype(float)
+                held[1] += times
         for part, (scaled, seen) in sums.items():
-            mean = scaled.reshape(len(seen), -1) / np.maximum(seen, 1)[:, None]
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "weights": [mean.astype(np.float32).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "weights": [(scaled / np.maximum(seen, 1)).astype(np.float32).tobytes()]})
 
     needed = corpus.select("words", "dictionary", "classes", "sizes", "learn")
-    trained = needed.mapInArrow(fit, "part int, scaled binary, seen binary").repartition(parts, "part").mapInArrow(add, "part int, weights binary")
-    weights = np.zeros((1 << ROW_BITS, CLASSES), np.float32)
+    trained = needed.mapInArrow(fit, "part int, weights binary, seen binary").repartition(2 * parts, "part").mapInArrow(add, "part int, weights binary")
+    weights = np.zeros((1 << bits, CLASSES), np.float32), np.zeros((1 << bits, SHELVES), np.float32)
     for row in trained.collect():
-        size = len(weights) // parts
-        weights[row.part * size : (row.part + 1) * size] = np.frombuffer(row.weights, np.float32).reshape(size, -1)
+        at = row.part % parts * size
+        weights[row.part // parts][at : at + size] = np.frombuffer(row.weights, np.float32).reshape(size, -1)
     return weights
 
 
@@ -265,7 +310,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     token; null and empty texts are that token alone. Returns for each row ``doc_id,
     n_tokens, n_known`` (tokens that occur in learnt texts), ``train_tokens, base_score``
     (log10 probability by add-one word frequencies) and ``score`` (by the model). An
-    unseen word has the weight of one occurrence, in its class as in the base. A run in a
+    unseen word has the weight of one occurrence, on its shelf as in the base. A run in a
     learnt text is judged by its other occurrences, so that learnt texts and others compare.
     """
     spark = documents.sparkSession
@@ -274,36 +319,41 @@ def score_texts(documents: DataFrame) -> DataFrame:
     corpus = scratch.store(encode_corpus(rows))
     entries = corpus.agg(F.sum(F.length("classes"))).first()[0] or 0
     counts = scratch.store(count_words(corpus, max(1, entries // RANGE_WORDS)))
-    tokens = (corpus.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
-    runs = scratch.store(count_runs(corpus, max(1, 2 * tokens // RANGE_RUNS)))
-    totals = np.zeros(2 * CLASSES, np.int64)
+    size = corpus.agg(F.sum("tokens")).first()[0] or 0
+    bits, hash_bits = row_bits(size), run_bits(size)
+    runs = scratch.store(count_runs(corpus, max(1, 2 * size // RANGE_RUNS), hash_bits))
+    totals = np.zeros(2 * CLASSES * SHELVES, np.int64)
     for place, n in counts.where("block is null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
         totals[place] = n
-    shared = spark.sparkContext.broadcast((train(corpus), totals))
+    totals = totals.reshape(2, -1)
+    shared = spark.sparkContext.broadcast((train(corpus, totals, bits), totals))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, totals = shared.value
-        tokens, distinct = int(totals[:CLASSES].sum()), int(totals[CLASSES:].sum())
-        within = np.log10(totals[:CLASSES] + totals[CLASSES:] + 1.0)
+        tokens, distinct = totals.sum(1).tolist()
+        texts = int(totals[0, END_CLASS * SHELVES : (END_CLASS + 1) * SHELVES].sum())
+        within, usual = np.log10(totals.sum(0) + 1.0), usual_odds(totals)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 words, classes, sizes = _tokens(row)
                 sums = np.frombuffer(b"".join(x["counts"] for x in sorted(row["found"], key=lambda x: x["range"])), np.int64)
-                known = sums[np.frombuffer(row["words"], np.uint32)]
+                known = sums[_numbers(row["words"], np.uint32)]
                 seen = np.log10(known + 1.0)
-                features = feature_rows(words, classes, sizes)
-                odds = np.concatenate([
-                    class_odds(weights, features[a : a + BATCH])[np.arange(len(features[a : a + BATCH])), classes[a : a + BATCH]]
-                    for a in range(0, len(features), BATCH)
-                ])
-                chance = np.exp(odds.astype(float)) * 10 ** (seen - within[classes])
-                _, at = np.unique(word_runs(words, sizes), return_inverse=True)
+                own = cells(words, classes)
+                odds = np.zeros(len(words))
+                hashed = weight_rows(features(words, classes, sizes), classes, bits)
+                for own_weights, rows, often, (right, kinds) in zip(weights, hashed, usual, outcomes(words, classes), strict=True):
+                    for a in range(0, len(words), BATCH):
+                        part = class_odds(own_weights, rows[a : a + BATCH], often[kinds[a : a + BATCH]])
+                        odds[a : a + BATCH] += part[np.arange(len(part)), right[a : a + BATCH]]
+                chance = np.exp(odds) * 10 ** (seen - within[own])
+                _, at = np.unique(word_runs(words, sizes, hash_bits), return_inverse=True)
                 sums = np.concatenate([_numbers(x["counts"], np.int64) for x in sorted(row["runs"], key=lambda x: x["range"])])
                 two, three = np.split(sums[at], 2)
-                own, back = np.repeat(np.array(row["learn"], bool), sizes), _look_back(sizes)
+                learnt, back = np.repeat(np.array(row["learn"], bool), sizes), _look_back(sizes)
                 for count, shorter, prior in ((two, known, PRIOR[0]), (three, two, PRIOR[1])):
-                    chance = (count - own + prior * chance) / (back(shorter, 1, totals[END_CLASS]) - own + prior)
+                    chance = (count - learnt + prior * chance) / (back(shorter, 1, texts) - learnt + prior)
                 first = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": sizes, "n_known": np.add.reduceat((known > 0).astype(np.int64), first),
