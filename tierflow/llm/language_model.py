@@ -63,8 +63,8 @@ def _encode(batch: pa.RecordBatch) -> dict[str, bytes | int]:
     learnt = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), sizes)
     dictionary, first, words = np.unique(hashes, return_index=True, return_inverse=True)
     return {
-        "sizes": sizes.tobytes(), "words": _bytes_of(words.astype(np.uint32)), "dictionary": dictionary.tobytes(),
-        "classes": classes[first].tobytes(), "counts": np.bincount(words[learnt], minlength=len(dictionary)).astype(np.uint32).tobytes(),
+        "sizes": sizes.tobytes(), "words": _bytes_of(words.astype(np.uint32)), "dictionary": _rising_bytes(dictionary),
+        "classes": classes[first].tobytes(), "counts": _bytes_of(np.bincount(words[learnt], minlength=len(dictionary)).astype(np.uint32)),
         "tokens": len(words),
     }
 
@@ -98,18 +98,18 @@ def count_words(corpus: DataFrame, ranges: int) -> DataFrame:
         edges = np.array([min(i * width, 2**64 - 1) for i in range(ranges)], np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
-                words, classes, counts = (np.frombuffer(row[k], t) for k, t in (("dictionary", np.uint64), ("classes", np.uint8), ("counts", np.uint32)))
+                words, classes, counts = _rising_numbers(row["dictionary"]), np.frombuffer(row["classes"], np.uint8), _numbers(row["counts"], np.uint32)
                 at = np.append(np.searchsorted(words, edges), len(words))
                 own = [(i, a, b) for i, (a, b) in enumerate(zip(at, at[1:], strict=False)) if b > a]
                 yield pa.RecordBatch.from_pydict({
                     "range": pa.array([i for i, _, _ in own], pa.int32()), "block": pa.array([row["block"]] * len(own), pa.int64()),
-                    "dictionary": [words[a:b].tobytes() for _, a, b in own],
-                    "classes": [classes[a:b].tobytes() for _, a, b in own], "counts": [counts[a:b].tobytes() for _, a, b in own],
+                    "dictionary": [_rising_bytes(words[a:b]) for _, a, b in own],
+                    "classes": [classes[a:b].tobytes() for _, a, b in own], "counts": [_bytes_of(counts[a:b]) for _, a, b in own],
                 })
 
     def total(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in table["dictionary"].to_pylist()]
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+        parts = [_rising_numbers(x) for x in table["dictionary"].to_pylist()]
+        counts = np.concatenate([_numbers(x, np.uint32) for x in table["counts"].to_pylist()])
         classes = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8)
         words, first, at = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
         sums = np.bincount(at, counts, len(words))
@@ -120,7 +120,7 @@ def count_words(corpus: DataFrame, ranges: int) -> DataFrame:
         return pa.table({
             "range": pa.array([table["range"][0].as_py()] * (len(parts) + 1), pa.int32()),
             "block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
-            "counts": pa.array([*(x.astype(np.int64).tobytes() for x in np.split(sums[at], cuts)), None], pa.binary()),
+            "counts": pa.array([*(_bytes_of(x.astype(np.int64)) for x in np.split(sums[at], cuts)), None], pa.binary()),
             "totals": pa.array([*[None] * len(parts), totals.tolist()], pa.list_(pa.int64())),
         })
 
@@ -137,6 +137,15 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
 
 
+def _rising_bytes(values: np.ndarray) -> bytes:
+    """Sorted 64-bit numbers by their steps, which are smaller."""
+    return _bytes_of(np.diff(values, prepend=np.uint64(0)))
+
+
+def _rising_numbers(data: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(data, np.uint64), dtype=np.uint64)
+
+
 def _look_back(sizes: np.ndarray) -> Callable[..., np.ndarray]:
     """A function that gives for each token the value ``k`` tokens before it in its text, else ``start``."""
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -144,8 +153,8 @@ def _look_back(sizes: np.ndarray) -> Callable[..., np.ndarray]:
 
 
 def run_bits(tokens: int) -> int:
-    """Bits of a run's hash: enough that about one run in 4,000 shares its hash, in a corpus of any size."""
-    return min(63, (2 * tokens).bit_length() + 12)
+    """Bits of a run's hash: enough that about one run in 256 shares its hash, in a corpus of any size."""
+    return min(63, (2 * tokens).bit_length() + 8)
 
 
 def word_runs(words: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
@@ -172,11 +181,11 @@ def count_runs(corpus: DataFrame, ranges: int, bits: int) -> DataFrame:
                 own = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
                 yield pa.RecordBatch.from_pydict({
                     "range": pa.array([k for k, _ in own], pa.int32()), "block": pa.array([row["block"]] * len(own), pa.int64()),
-                    "steps": [_bytes_of(np.diff(runs[x], prepend=np.uint64(0))) for _, x in own], "counts": [_bytes_of(counts[x]) for _, x in own],
+                    "steps": [_rising_bytes(runs[x]) for _, x in own], "counts": [_bytes_of(counts[x]) for _, x in own],
                 })
 
     def total(table: pa.Table) -> pa.Table:
-        parts = [np.cumsum(_numbers(x.as_py(), np.uint64), dtype=np.uint64) for x in table["steps"]]
+        parts = [_rising_numbers(x.as_py()) for x in table["steps"]]
         counts = np.concatenate([_numbers(x.as_py(), np.uint32) for x in table["counts"]])
         runs, at = np.unique(np.concatenate(parts), return_inverse=True)
         sums = np.bincount(at, counts, len(runs)).astype(np.int64)[at]
@@ -243,7 +252,7 @@ class Trainer:
 
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers = _numbers(row["words"], np.uint32)
-    words, classes = np.frombuffer(row["dictionary"], np.uint64)[numbers], np.frombuffer(row["classes"], np.uint8)[numbers]
+    words, classes = _rising_numbers(row["dictionary"])[numbers], np.frombuffer(row["classes"], np.uint8)[numbers]
     return words, classes, np.frombuffer(row["sizes"], np.int64)
 
 
@@ -337,7 +346,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 words, classes, sizes = _tokens(row)
-                sums = np.frombuffer(b"".join(x["counts"] for x in sorted(row["found"], key=lambda x: x["range"])), np.int64)
+                sums = np.concatenate([_numbers(x["counts"], np.int64) for x in sorted(row["found"], key=lambda x: x["range"])])
                 known = sums[_numbers(row["words"], np.uint32)]
                 seen = np.log10(known + 1.0)
                 own = cells(words, classes)
