@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from compare import assert_matches_sql, data_dir
 from pyspark.sql import functions as F
 
 from tierflow.operators.reports import customer_history as history
+from tierflow.operators.reports import month_end_snapshots
 from tierflow.operators.reports import products_bought_together as pairs
 from tierflow.plans import reports as P
 
@@ -65,3 +68,21 @@ def test_pairs_of_a_huge_order_are_split_and_complete(spark):
     frame = spark.createDataFrame(lines, "order_id string, product_id string")
     got = {tuple(r)[:2]: tuple(r)[2:] for r in pairs(frame, block=7).collect()}
     assert len(got) == 60 * 59 // 2 and got["P000", "P001"] == (2, 3, 2) and got["P002", "P059"] == (1, 1, 1)
+
+
+def test_month_end_snapshots_move_counts_and_not_orders(spark):
+    silver = spark.createDataFrame(
+        [("c", "o1", "2024-01-10"), ("c", "o1", "2024-03-05"), ("c", "o2", "2024-02-29"), ("c", None, "2024-04-01"), ("n", None, "2024-04-02")],
+        "customer_id string, order_id string, order_date string",
+    )
+    snapshots = month_end_snapshots(silver)
+    plan = snapshots._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, anchor_date#\d+, order_id", plan)
+    rows = {(r[0], f"{r[1]:%Y-%m}"): tuple(r[2:]) for r in snapshots.collect()}
+    assert rows == {
+        ("c", "2024-01"): (1, 1, 1, 1),
+        ("c", "2024-02"): (1, 2, 2, 2),
+        ("c", "2024-03"): (1, 2, 2, 2),
+        ("c", "2024-04"): (0, 2, 2, 2),
+        ("n", "2024-04"): (0, 0, 0, 0),
+    }

@@ -358,44 +358,43 @@ def month_end_snapshots(silver: DataFrame, windows: tuple[int, ...] = (30, 180,
     Each distinct (customer, order, date) is spread only to the month ends its
     windows reach (at most 14 for 365 days); the to-date count is a running sum
     of first-order months over a customer's months, bounded by the calendar."""
-    d = (
+    orders = (
         _dated(silver)
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .select("customer_id", "order_id", F.col("order_date").alias("d"))
-        .distinct()
+        .groupBy("customer_id", "order_id")
+        .agg(
+            F.collect_set("order_date").alias("dates"),
+            F.min("order_date").alias("first_d"),
+            F.max("order_date").alias("newest_d"),
+            # As an aggregate it stays above the deduplication, which all uses of this frame then share.
+            F.bool_or(F.col("order_id").isNotNull()).alias("has_id"),
+        )
     )
     longest = max(windows)
-    month_ends = F.sequence(F.last_day("d"), F.last_day(F.date_add("d", longest)), F.expr("INTERVAL 1 MONTH"))
-    reach = d.where(F.col("order_id").isNotNull()).select(
-        "customer_id", "order_id", "d", F.explode(month_ends).alias("anchor_date")
-    )
-    reach = reach.select(
-        "customer_id", "order_id", F.last_day("anchor_date").alias("anchor_date"), "d"
-    ).where(F.datediff("anchor_date", "d") <= longest)
-    window_counts = reach.groupBy("customer_id", "anchor_date", "order_id").agg(
-        F.max("d").alias("last_d")
-    ).groupBy("customer_id", "anchor_date").agg(
+
+    def month_ends(d: Column) -> Column:
+        return F.transform(F.sequence(F.last_day(d), F.last_day(F.date_add(d, longest)), F.expr("INTERVAL 1 MONTH")), F.last_day)
+
+    # The newest of an order's dates up to a month end decides which windows count it there.
+    reach = (
+        orders.where("has_id")
+        .withColumn("anchor_date", F.explode(F.array_distinct(F.flatten(F.transform("dates", month_ends)))))
+        .withColumn("last_d", F.array_max(F.filter("dates", lambda d: d <= F.col("anchor_date"))))
+    )
+    window_counts = reach.groupBy("customer_id", "anchor_date").agg(
+        F.count_if(F.col("anchor_date") == F.last_day("first_d")).alias("new_orders"),
         *[
             F.count_if(F.datediff("anchor_date", "last_d") <= days).alias(f"orders_{days}d")
             for days in windows
-        ]
+        ],
     )
-    first = (
-        d.where(F.col("order_id").isNotNull())
-        .groupBy("customer_id", "order_id")
-        .agg(F.last_day(F.min("d")).alias("anchor_date"))
-        .groupBy("customer_id", "anchor_date")
-        .agg(F.count(F.lit(1)).alias("new_orders"))
-    )
-    last_m = d.agg(F.last_day(F.max("d"))).scalar()
-    starts = d.groupBy("customer_id").agg(F.last_day(F.min("d")).alias("first_m"))
+    last_m = orders.agg(F.last_day(F.max("newest_d"))).scalar()
+    starts = orders.groupBy("customer_id").agg(F.last_day(F.min("first_d")).alias("first_m"))
     grid = starts.select(
         "customer_id",
         F.explode(F.sequence("first_m", last_m, F.expr("INTERVAL 1 MONTH"))).alias("anchor_date"),
     ).select("customer_id", F.last_day("anchor_date").alias("anchor_date"))
-    full = grid.join(first, ["customer_id", "anchor_date"], "left").join(
-        window_counts, ["customer_id", "anchor_date"], "left"
-    )
+    full = grid.join(window_counts, ["customer_id", "anchor_date"], "left")
     to_date = F.sum(F.coalesce("new_orders", F.lit(0))).over(
         Window.partitionBy("customer_id").orderBy("anchor_date").rowsBetween(Window.unboundedPreceding, 0)
     )
