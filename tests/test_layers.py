@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from compare import assert_same_rows, data_dir, duckdb_rows
 from pyspark.sql import functions as F
 
+from tierflow.operators.bronze import to_bronze
+from tierflow.operators.silver import to_silver
 from tierflow.plans import layers as LY
 from tierflow.plans import reports as P
 from tierflow.sources.catalog import table_summary
-from tierflow.sources.storage import SchemaConflictError, append_partitioned
+from tierflow.sources.storage import SchemaConflictError, append_partitioned, read_parquet
 from tierflow.sources.tables import order_lines
 
 SILVER_DATA = [
@@ -113,3 +116,34 @@ def test_type_drift_is_rejected_before_writing(spark, tmp_path):
     with pytest.raises(SchemaConflictError):
         append_partitioned(spark, drifted, path, ["day"])
     assert spark.read.parquet(path).count() == 1
+
+
+def _stored_files(path: str) -> int:
+    return sum(1 for _ in Path(path).rglob("part-*.parquet"))
+
+
+def test_silver_rows_move_once_and_large_dates_are_shared(spark, tmp_path, monkeypatch):
+    days = F.format_string("%02d/03/2021", F.col("id") % 5 + 1)
+    rows = spark.range(600).select(
+        F.col("id").alias("row_id"),
+        (F.col("id") % 40).cast("string").alias("order_id"),
+        F.lit("p").alias("product_id"),
+        F.when(F.col("id") % 7 > 0, days).alias("order_date"),
+        F.lit(None).cast("string").alias("ship_date"),
+        F.lit(1.0).alias("sales"),
+        F.lit("a/b.csv").alias("source_file"),
+    )
+    by_key = to_silver(rows)
+    by_date = to_silver(rows, date_tasks=4)
+    assert by_date._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    kept = ["order_id", "order_date", "row_id", "year", "month", "day"]
+    expected = sorted(map(str, by_key.select(kept).collect()))
+    assert sorted(map(str, by_date.select(kept).collect())) == expected
+
+    bronze = to_bronze(rows, date_col="order_date")
+    for limit in (1_000_000, 90):
+        monkeypatch.setattr(LY, "LARGE_DATE_ROWS", limit)
+        path = str(tmp_path / f"silver-{limit}")
+        LY.store_silver(spark, bronze, path, dt.datetime.now(dt.timezone.utc))
+        assert sorted(map(str, read_parquet(spark, path).select(kept).collect())) == expected
+        assert _stored_files(path) == 6

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ LINEAGE_COLUMNS = ["file_path", "execution_datetime"]
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 
+def on_dates(stored: DataFrame, dates: Sequence[dt.date | None], others: bool = False) -> DataFrame:
+    """The rows of a date-partitioned table on the given dates, None for those without a date.
+
+    With ``others`` the rows on all other dates. The calendar bounds the list. It filters on
+    partition columns, so that Spark lists and reads no other partition."""
+    known = [d for d in dates if d is not None]
+    undated = F.col("year").isNull()
+    wanted = F.coalesce(F.make_date(*PARTITION_COLUMNS).isin(known), F.lit(False)) if known else F.lit(False)
+    wanted = wanted | undated if len(known) < len(dates) else wanted
+    return stored.where(~wanted if others else wanted)
+
+
 def run_timestamp(run_ts: dt.datetime | None = None) -> Column:
     """One load time shared by every row of a run.
 

@@ -63,6 +63,7 @@ def dedup_keep_latest(
     order: str = "row_id",
     cluster_by: str | None = None,
     tie_break: Sequence[Column] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Keep the row with the highest ``order`` per key; NULL key parts compare equal.
 
@@ -72,10 +73,11 @@ def dedup_keep_latest(
     (a partial window group limit), so even a key whose copies hold a large
     share of all rows reaches its reducer as one row per task.  ``cluster_by``
     instead forces a shuffle on one key column, which later groupings on that
-    column can reuse, at the cost of that map-side reduction."""
+    column can reuse, at the cost of that map-side reduction; ``tasks`` is then the
+    number of tasks that share the rows."""
     if tie_break is None:
         tie_break = default_tie_break(df, keys, order)
-    ranked = df.repartition(cluster_by) if cluster_by else df
+    ranked = df.repartition(*([tasks] if tasks else []), cluster_by) if cluster_by else df
     ordering = [F.col(order).desc_nulls_last(), *tie_break]
     window = Window.partitionBy(*keys).orderBy(*ordering)
     return ranked.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
@@ -92,6 +94,7 @@ def to_silver(
     file_path: Column | None = None,
     run_ts: dt.datetime | None = None,
     drop: Sequence[str] = ("source_file", "landed_at"),
+    date_tasks: int | None = None,
 ) -> DataFrame:
     """Silver rows from bronze (or from landed rows with the same fields).
 
@@ -99,13 +102,14 @@ def to_silver(
     ``source_dir(F.col("_metadata.file_path"))`` captured at the scan.  Without it
     an existing ``file_path`` column is kept, else one is taken from ``source_file``.
     Lineage is restamped after deduplication, so ties are broken on the bronze
-    values."""
+    values.  With ``date_tasks`` the rows are moved once, by order date, to that many
+    tasks: each then holds whole dates, ready to be stored."""
     df = normalize_columns(bronze)
     if file_path is not None:
         df = df.withColumn("file_path", file_path)
     elif "file_path" not in df.columns and "source_file" in df.columns:
         df = df.withColumn("file_path", source_dir("source_file"))
-    df = dedup_keep_latest(standardize_dates(df))
+    df = dedup_keep_latest(standardize_dates(df), cluster_by="order_date" if date_tasks else None, tasks=date_tasks)
     df = df.drop(*[c for c in drop if c in df.columns])
     df = df.withColumn("execution_datetime", run_timestamp(run_ts))
     df = add_date_partitions(df.drop("year", "month", "day"))

@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.columns import source_dir
 from tierflow.operators.approx import daily_order_sketches
-from tierflow.operators.bronze import PARTITION_COLUMNS, to_bronze
+from tierflow.operators.bronze import PARTITION_COLUMNS, on_dates, to_bronze
 from tierflow.operators.gold import sales_shipments
-from tierflow.operators.silver import to_silver
 from tierflow.plans.customer_state import CustomerTable
-from tierflow.plans.layers import LayerPaths
+from tierflow.plans.layers import LayerPaths, store_silver
 from tierflow.sources.catalog import register_table
 from tierflow.sources.journal import Journal, new_run
 from tierflow.sources.landing import rejected_lines, typed_records
@@ -80,16 +79,6 @@ def _utc(at: dt.datetime) -> dt.datetime:
     return at.astimezone(dt.timezone.utc)
 
 
-def on_dates(stored: DataFrame, dates: Sequence[dt.date | None]) -> DataFrame:
-    """The rows of a date-partitioned table on the given dates, None for those without a date.
-
-    The calendar bounds the list. It filters on partition columns, so that Spark lists and
-    reads no other partition."""
-    known = [d for d in dates if d is not None]
-    wanted = F.make_date(*PARTITION_COLUMNS).isin(known) if known else F.lit(False)
-    return stored.where(wanted | F.col("year").isNull() if len(known) < len(dates) else wanted)
-
-
 def bronze_rows(spark: SparkSession, bronze: str) -> DataFrame:
     """Stored bronze with its load ids, ``file_path`` naming each row's folder in bronze."""
     return read_parquet(spark, bronze).withColumn("file_path", source_dir(F.col("_metadata.file_path")))
@@ -106,7 +95,7 @@ def refresh_silver(spark: SparkSession, bronze: str, silver: str, at: dt.datetim
     touched = stored.where(F.col(LOAD).isin(loads)).select(F.make_date(*PARTITION_COLUMNS).alias("d")).distinct()
     dates = [r.d for r in touched.collect()]
     at = at or _now()
-    overwrite_partitions(spark, to_silver(on_dates(stored, dates).drop(LOAD), run_ts=at), silver, PARTITION_COLUMNS)
+    store_silver(spark, on_dates(stored, dates).drop(LOAD), silver, at)
     journal.write("built", new_run(at), at, loads, dates)
     return dates
 

@@ -16,12 +16,11 @@ from multiprocessing.pool import ThreadPool
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.bronze import PARTITION_COLUMNS
+from tierflow.operators.bronze import PARTITION_COLUMNS, on_dates
 from tierflow.operators.gold import sales_shipments
 from tierflow.operators.quality import NULL_PARTITION
 from tierflow.operators.silver import to_silver
 from tierflow.plans import layers as LY
-from tierflow.plans.daily import on_dates
 from tierflow.sources.catalog import register_table
 from tierflow.sources.journal import Journal, new_run
 from tierflow.sources.storage import overwrite_partitions, read_parquet

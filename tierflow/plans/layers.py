@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.columns import source_dir
-from tierflow.operators.bronze import EXPORT_COLUMNS, LINEAGE_COLUMNS, PARTITION_COLUMNS, to_bronze
+from tierflow.operators.bronze import EXPORT_COLUMNS, LINEAGE_COLUMNS, PARTITION_COLUMNS, on_dates, to_bronze
 from tierflow.operators.gold import (
     CUSTOMER_KEYS,
     CUSTOMER_TOTAL,
@@ -38,10 +38,15 @@ from tierflow.sources.storage import (
     overwrite_table,
     read_parquet,
     read_snapshot,
+    spread_rows,
 )
 
 BRONZE_COLUMNS = [*EXPORT_COLUMNS, *LINEAGE_COLUMNS, *PARTITION_COLUMNS]
 GOLD_CUSTOMER_COLUMNS = [*CUSTOMER_KEYS, *CUSTOMER_WINDOWS.values(), CUSTOMER_TOTAL]
+#: Bronze rows that one task turns into silver, on average.
+TASK_ROWS = 250_000
+#: An order date with more rows than this is shared by several tasks.
+LARGE_DATE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,12 +94,27 @@ def read_bronze(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     return stored.withColumn("file_path", source_dir(F.col("_metadata.file_path")))
 
 
+def store_silver(spark: SparkSession, bronze: DataFrame, silver: str, run_ts: dt.datetime) -> None:
+    """Make silver rows of whole order dates of stored bronze and replace these dates in silver.
+
+    A key's rows share their order date, so one shuffle by date serves both the deduplication
+    and the date partitions. A date too large for one task, as many copies of one key make it,
+    is reduced by key before it moves, and then spread over several files."""
+    date = F.make_date(*PARTITION_COLUMNS)
+    rows = {r.d: r["count"] for r in bronze.groupBy(date.alias("d")).count().collect()}
+    large = [d for d, n in rows.items() if n > LARGE_DATE_ROWS]
+    tasks = max(3 * spark.sparkContext.defaultParallelism, -(-sum(rows.values()) // TASK_ROWS))
+    out = to_silver(on_dates(bronze, large, others=True) if large else bronze, run_ts=run_ts, date_tasks=tasks)
+    if large:
+        out = out.union(spread_rows(to_silver(on_dates(bronze, large), run_ts=run_ts), PARTITION_COLUMNS))
+    overwrite_partitions(spark, out, silver, PARTITION_COLUMNS, spread=False)
+
+
 def build_silver(
     spark: SparkSession, paths: LayerPaths, run_ts: dt.datetime | None = None, register: bool = True
 ) -> None:
     """Rebuild silver from all of bronze and replace the partitions it holds."""
-    silver = to_silver(read_bronze(spark, paths), run_ts=run_ts or dt.datetime.now(dt.timezone.utc))
-    overwrite_partitions(spark, silver, paths.silver, PARTITION_COLUMNS)
+    store_silver(spark, read_bronze(spark, paths), paths.silver, run_ts or dt.datetime.now(dt.timezone.utc))
     if register:
         register_table(spark, "silver", "sales", paths.silver, PARTITION_COLUMNS)
 
