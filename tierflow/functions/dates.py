@@ -17,6 +17,8 @@ DAY_FIRST = "dd/MM/yyyy"
 ISO_DATE = "yyyy-MM-dd"
 #: Exactly two digits, '/', two digits, '/', four digits; year 0000 names no real day.
 DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+#: The same for silver's date text.
+ISO_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 #: Microseconds in one day.
 MICROS_PER_DAY = 86_400_000_000
 
@@ -26,7 +28,9 @@ def parse_day_first(col: Column | str) -> Column:
     and names a real calendar day.  Nothing is trimmed: padded, unpadded, ISO and
     impossible values all give NULL instead of an error."""
     c = as_column(col)
-    return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, DAY_FIRST))
+    # A cast reads ISO text several times faster than a pattern reads any text.
+    iso = F.concat(c.substr(7, 4), F.lit("-"), c.substr(4, 2), F.lit("-"), c.substr(1, 2))
+    return F.when(c.rlike(DAY_FIRST_SHAPE), iso.try_cast("date"))
 
 
 def day_first_is_calendar_error(col: Column | str) -> Column:
@@ -37,7 +41,7 @@ def day_first_is_calendar_error(col: Column | str) -> Column:
 
 def iso_text(date_col: Column | str) -> Column:
     """A date rendered ``yyyy-MM-dd`` (NULL stays NULL)."""
-    return F.date_format(as_column(date_col), ISO_DATE)
+    return as_column(date_col).cast("string")
 
 
 def day_first_to_iso(col: Column | str) -> Column:
@@ -47,7 +51,8 @@ def day_first_to_iso(col: Column | str) -> Column:
 
 def parse_iso(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text (as silver stores it) back to a date."""
-    return F.try_to_date(as_column(col), ISO_DATE)
+    c = as_column(col)
+    return F.when(c.rlike(ISO_SHAPE), c.try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:
