@@ -23,7 +23,7 @@ from tierflow.operators.silver import to_silver
 from tierflow.plans import layers as LY
 from tierflow.sources.catalog import register_table
 from tierflow.sources.journal import Journal, new_run
-from tierflow.sources.storage import overwrite_partitions, read_parquet
+from tierflow.sources.storage import overwrite_partitions, read_parquet, set_aside
 
 TABLES = ("bronze.sales", "silver.sales", "gold.sales", "gold.customer")
 
@@ -50,7 +50,7 @@ def _replace_dates(spark: SparkSession, rows: DataFrame, path: str, keys: Sequen
     Spark replaces only partitions that it has rows for, so those left without any are
     overwritten with an empty table each."""
     date = F.col(keys[0]) if len(keys) == 1 else F.make_date(*keys)
-    rows = rows.checkpoint()
+    rows = set_aside(rows)
     left = {r.d for r in rows.select(date.alias("d")).distinct().collect()}
     overwrite_partitions(spark, rows, path, keys)
     empty = spark.createDataFrame([], rows.drop(*keys).schema)

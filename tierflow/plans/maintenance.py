@@ -19,7 +19,7 @@ from tierflow.plans.daily import LOAD, bronze_rows, land_rows
 from tierflow.session import shared_dir
 from tierflow.sources.catalog import register_table
 from tierflow.sources.journal import Journal, new_run
-from tierflow.sources.storage import overwrite_partitions, parallel_writes, read_parquet
+from tierflow.sources.storage import overwrite_partitions, parallel_writes, read_parquet, set_aside
 
 
 class CompactionError(RuntimeError):
@@ -97,12 +97,11 @@ def merge_silver_rows(spark: SparkSession, incoming: DataFrame, silver_path: str
     that is not higher never replaces the stored one.  Only partitions holding
     changed keys are rewritten; a missing table is created.
 
-    Returns (checkpointed) one row per inserted or updated key.  Applying the
+    Returns (stored) one row per inserted or updated key.  Applying the
     same rows again changes nothing, which makes a replayed batch harmless."""
     from tierflow.sources.storage import stored_schema
 
-    shared_dir(spark)
-    incoming = incoming.checkpoint()
+    incoming = set_aside(incoming)
     if stored_schema(spark, silver_path) is None:
         overwrite_partitions(spark, incoming, silver_path, PARTITION_COLUMNS)
         return incoming.select(
@@ -118,20 +117,20 @@ def merge_silver_rows(spark: SparkSession, incoming: DataFrame, silver_path: str
     o = current.alias("o")
     paired = n.join(o, null_safe_on(o, n, DEDUP_KEYS), "left")
     wins = F.col("o.row_id").isNull() | (F.col("n.row_id") > F.col("o.row_id"))
-    changed = paired.where(wins).select(
+    changed = set_aside(paired.where(wins).select(
         *[F.col(f"n.{k}").alias(k) for k in DEDUP_KEYS],
         F.when(F.col("o.row_id").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
         F.col("o.row_id").alias("old_row_id"),
         F.col("n.row_id").alias("new_row_id"),
         F.col("o.sales").alias("old_sales"),
         F.col("n.sales").alias("new_sales"),
-    ).checkpoint()
+    ))
     keys = changed.select(*DEDUP_KEYS)
     winners = incoming.join(keys, null_safe_on(incoming, keys, DEDUP_KEYS), "left_semi")
     in_touched = _partitions_of(read_parquet(spark, silver_path), winners)
     kept = in_touched.join(keys, null_safe_on(in_touched, keys, DEDUP_KEYS), "left_anti")
     columns = current.columns
-    rebuilt = kept.select(*columns).unionByName(winners.select(*columns)).checkpoint()
+    rebuilt = set_aside(kept.select(*columns).unionByName(winners.select(*columns)))
     overwrite_partitions(spark, rebuilt, silver_path, PARTITION_COLUMNS)
     return changed
 
