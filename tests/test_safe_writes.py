@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.bronze import EXPORT_COLUMNS
 from tierflow.plans.jobs import store_snapshots
 from tierflow.sources.catalog import register_table
-from tierflow.sources.storage import append_partitioned, overwrite_table, read_parquet, read_snapshot
+from tierflow.sources.storage import append_partitioned, overwrite_table, read_parquet, read_snapshot, set_aside
 from tierflow.streaming import streams as S
 
 
@@ -72,3 +72,12 @@ def test_a_rerun_of_one_month_replaces_only_its_snapshot(spark, tmp_path):
     got = {str(r.anchor_date): r.orders_to_date for r in read_parquet(spark, path).collect()}
     assert got == {"2024-01-31": 1, "2024-02-29": 4}
     assert {p.name for p in (tmp_path / "snapshots" / "anchor_date=2024-01-31").glob("*.parquet")} == kept
+
+
+def test_rows_set_aside_outlive_their_source(spark, tmp_path):
+    path = str(tmp_path / "source")
+    spark.range(5).write.parquet(path)
+    kept = set_aside(spark.read.parquet(path).where("id > 1"))
+    spark.range(9).write.mode("overwrite").parquet(path)
+    assert sorted(r.id for r in kept.collect()) == [2, 3, 4]
+    assert set_aside(kept.where("id > 9")).count() == 0
