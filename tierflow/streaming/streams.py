@@ -15,6 +15,8 @@ so a stopped query restarts where it left off:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from tierflow.operators.landed import late_rows
 from tierflow.operators.silver import to_silver
 from tierflow.plans.maintenance import merge_silver_rows
 from tierflow.sources.catalog import register_table
-from tierflow.sources.storage import overwrite_partitions, overwrite_table, read_parquet
+from tierflow.sources.storage import overwrite_partitions, overwrite_table, read_parquet, small_reads
 
 
 def landed_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -41,6 +43,14 @@ def landed_stream(spark: SparkSession, source: str, schema: StructType, files_pe
     )
 
 
+def run_to_end(spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+    """Start a query and wait until it has taken in all files that have arrived.
+
+    Its tasks sort what they read, so meanwhile each reads a bounded part of a micro-batch."""
+    with small_reads(spark):
+        start().awaitTermination()
+
+
 def bronze_rows(stream: DataFrame) -> DataFrame:
     """Bronze columns for streamed rows; ``execution_datetime`` is the time of
     the micro-batch that carries the row."""
