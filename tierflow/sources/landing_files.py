@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.session import shared_dir
+from tierflow.sources.storage import fast_listing
 
 
 def _root(spark: SparkSession, folder: str) -> str:
@@ -29,7 +30,8 @@ def _name(spark: SparkSession, folder: str) -> Column:
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` (below ``folder``) of every CSV file, found without reading any."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-    return files.load(folder).select(_name(spark, folder).alias("file_name"))
+    with fast_listing(spark):
+        return files.load(folder).select(_name(spark, folder).alias("file_name"))
 
 
 def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
@@ -42,7 +44,8 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
     if not names:
         return spark.createDataFrame([], "file_name string, line_no long, line string")
     shared_dir(spark)
-    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text([f"{folder}/{n}" for n in names])
+    with fast_listing(spark):
+        text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text([f"{folder}/{n}" for n in names])
     start = F.col("_metadata.file_block_start")
     raw = text.select(_name(spark, folder).alias("file_name"), start.alias("start"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
     raw = raw.checkpoint()
