@@ -1,12 +1,14 @@
-"""How tables are stored."""
+"""How tables are stored and read in parts: compression, landing years."""
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tierflow.plans.maintenance import landed_in
 from tierflow.sources.storage import overwrite_partitions
 
 
@@ -24,3 +26,18 @@ def test_tables_are_stored_with_zstd_unless_the_session_chose_a_codec(spark, tmp
     finally:
         spark.conf.unset("spark.sql.parquet.compression.codec")
     assert _codecs(f"{tmp_dir}/chosen") == {"GZIP"}
+
+
+def test_a_landing_year_is_read_by_range(spark, tmp_dir):
+    utc = dt.timezone.utc
+    times = [
+        dt.datetime(2019, 12, 31, 23, 59, 59, 999999, utc),
+        dt.datetime(2020, 1, 1, tzinfo=utc),
+        dt.datetime(2020, 12, 31, 23, 59, 59, 999999, utc),
+        dt.datetime(2021, 1, 1, tzinfo=utc),
+    ]
+    spark.createDataFrame(list(enumerate(times)), "id int, landed_at timestamp").write.parquet(f"{tmp_dir}/landed")
+    year = landed_in(spark.read.parquet(f"{tmp_dir}/landed"), 2020)
+    assert sorted(r.id for r in year.collect()) == [1, 2]
+    plan = year._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(landed_at,2020-01-01" in plan and "LessThan(landed_at," in plan

@@ -19,13 +19,23 @@ from tierflow.plans.daily import LOAD, bronze_rows, land_rows
 from tierflow.session import shared_dir
 from tierflow.sources.catalog import register_table
 from tierflow.sources.journal import Journal, new_run
-from tierflow.sources.storage import overwrite_partitions, parallel_writes, read_parquet, set_aside
+from tierflow.sources.storage import dense_files, overwrite_partitions, parallel_writes, read_parquet, set_aside
 
 
 class CompactionError(RuntimeError):
     """Compacted data differs from the data it replaces."""
 
 
+def landed_in(landed: DataFrame, year: int) -> DataFrame:
+    """The rows that landed in a year (UTC).
+
+    A range of ``landed_at`` lets Spark skip the parts of files that hold other years only."""
+    start, end = (
+        F.make_timestamp_ltz(F.lit(y), *[F.lit(n) for n in (1, 1, 0, 0, 0)], F.lit("UTC")) for y in (year, year + 1)
+    )
+    return landed.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+
+
 def load_in_batches(spark: SparkSession, landed: DataFrame, paths: LY.LayerPaths) -> list[int]:
     """Backfill bronze one landing year at a time, oldest first, as the daily
     loads would have: each year is its own append (its own run and files)."""
@@ -35,8 +45,7 @@ def load_in_batches(spark: SparkSession, landed: DataFrame, paths: LY.LayerPaths
         if r.y is not None
     )
     for year in years:
-        batch = landed.where(F.year(utc_date("landed_at")) == year)
-        LY.load_bronze(spark, batch, paths, register=False)
+        LY.load_bronze(spark, landed_in(landed, year), paths, register=False)
     register_table(spark, "bronze", "sales", paths.bronze, PARTITION_COLUMNS)
     return years
 
@@ -61,7 +70,7 @@ def compact_bronze(spark: SparkSession, paths: LY.LayerPaths) -> str:
     never a partition half rewritten.  The old files stay where they are."""
     before = read_parquet(spark, paths.bronze)
     target = f"{paths.root}/bronze/sales-compacted-{uuid.uuid4().hex[:8]}"
-    with parallel_writes(spark):
+    with parallel_writes(spark), dense_files(spark):
         (
             before.hint("rebalance", *PARTITION_COLUMNS)
             .write.mode("errorifexists")
