@@ -1,4 +1,4 @@
-"""How tables are stored and read in parts: compression, landing years."""
+"""How tables are stored and read in parts: compression, landing years, date parts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tierflow.operators.bronze import add_date_parts
 from tierflow.plans.maintenance import landed_in
 from tierflow.sources.storage import overwrite_partitions
 
@@ -41,3 +42,10 @@ def test_a_landing_year_is_read_by_range(spark, tmp_dir):
     assert sorted(r.id for r in year.collect()) == [1, 2]
     plan = year._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(landed_at,2020-01-01" in plan and "LessThan(landed_at," in plan
+
+
+def test_a_date_is_parsed_once_for_its_three_parts(spark, tmp_dir):
+    spark.createDataFrame([("29/02/2020",), ("30/02/2020",), (None,)], "order_date string").write.parquet(f"{tmp_dir}/dates")
+    parts = add_date_parts(spark.read.parquet(f"{tmp_dir}/dates"))
+    assert {tuple(r) for r in parts.collect()} == {("29/02/2020", 2020, 2, 29), ("30/02/2020", None, None, None), (None,) * 4}
+    assert parts._jdf.queryExecution().executedPlan().toString().count("RLIKE") == 1

@@ -53,11 +53,16 @@ def run_timestamp(run_ts: dt.datetime | None = None) -> Column:
     return F.lit(ts).cast("timestamp")
 
 
+def add_parts_of(df: DataFrame, date: Column) -> DataFrame:
+    """``year``, ``month`` and ``day`` of ``date``, which is worked out once for all three."""
+    parts = {"year": F.year("_parsed"), "month": F.month("_parsed"), "day": F.dayofmonth("_parsed")}
+    return df.withColumn("_parsed", date).withColumns(parts).drop("_parsed")
+
+
 def add_date_parts(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     """``year``, ``month`` and ``day`` of a day-first date; NULL in all three
     when it does not parse.  The text column itself is left alone."""
-    d = parse_day_first(date_col)
-    return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+    return add_parts_of(df, parse_day_first(date_col))
 
 
 def add_lineage(df: DataFrame, path: Column | str, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.columns import as_column, name_collisions, normalize_name, source_dir
 from tierflow.functions.dates import day_first_to_iso, parse_iso
-from tierflow.operators.bronze import EXPORT_COLUMNS, run_timestamp
+from tierflow.operators.bronze import EXPORT_COLUMNS, add_parts_of, run_timestamp
 
 DEDUP_KEYS = ["order_id", "product_id", "order_date"]
 DATE_COLUMNS = ["order_date", "ship_date"]
@@ -85,8 +85,7 @@ def dedup_keep_latest(
 
 def add_date_partitions(df: DataFrame, iso_col: str = "order_date") -> DataFrame:
     """``year``, ``month``, ``day`` of an ISO date column (NULL when it is NULL)."""
-    d = parse_iso(iso_col)
-    return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+    return add_parts_of(df, parse_iso(iso_col))
 
 
 def to_silver(
