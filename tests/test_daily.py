@@ -141,3 +141,10 @@ def test_jobs_run_alone_from_the_command_line(spark, lake, tmp_path):
     for job in jobs:
         run(spark, job)
     assert contents(spark, paths)[1:] == ([1, 2, 3], [("O1", "2020-01-01"), ("O2", "2020-02-05"), ("O3", "None")], [("C1", "Ann", 1, 2, 2, 3)])
+
+
+def test_a_whole_customer_table_is_counted_without_looking_for_changes(spark, lake, monkeypatch):
+    source, paths = lake
+    monkeypatch.setattr(CustomerTable, "_changed_groups", None)
+    run_day(spark, str(source), paths, LAYOUT, register=False)
+    assert CustomerTable(spark, paths.gold_customer).read().count() == 1

@@ -109,9 +109,12 @@ class CustomerTable:
         overwrite_partitions(self.spark, fresh.withColumn("run", F.lit(run)), self.state_path, ["run", "month"])
         written = read_parquet(self.spark, self.state_path).where(F.col("run") == run).select(*ORDER, "month")
         after = before.where(~replaced).union(written)
-        groups = self._changed_groups(before.where(replaced), written, before, after).checkpoint()
         whole = len(self.runs()) % WHOLE_EVERY == 0
-        rows = (self._recount(after, groups) if not whole else self._count(after).withColumn("gone", F.lit(False))).checkpoint()
+        if whole:
+            rows = self._count(after).withColumn("gone", F.lit(False)).checkpoint()
+        else:
+            groups = self._changed_groups(before.where(replaced), written, before, after).checkpoint()
+            rows = self._recount(after, groups).checkpoint()
         overwrite_partitions(self.spark, rows.withColumn("run", F.lit(run)), self.path, ["run"])
         self.journal.write("whole" if whole else "changed", run, at, [e.run for e in builds], list(dates.values()))
         return rows.count()
